@@ -1,0 +1,94 @@
+"""Reference SQL for the queries, in DuckDB's dialect.
+
+Each query that has a closed-form SQL statement keeps it in a ``.sql`` file
+beside this module, named for what it computes. The statements read the
+cleaned records through the common table expression of
+``cleaned_records.sql``; ``reference_sql(name)`` returns a complete
+statement over the raw tables ``stop_records``, ``make_aliases``,
+``color_aliases`` and ``filter_sets``. The tests run these statements in
+DuckDB and compare the results with the Spark operators.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+from patrolbook.functions.text import WHITESPACE
+from patrolbook.operators.cleaning import (NOT_APPLICABLE_FIELDS, STATE_CODES,
+                                           TITLE_TEXT, UPPER_TEXT)
+from patrolbook.schema import FLAG_COLUMNS, MISSING_TOKENS, RECORD_COLUMNS
+
+HERE = Path(__file__).parent
+
+
+def _ws() -> str:
+    return "(" + " || ".join(f"chr({ord(ch)})" for ch in WHITESPACE) + ")"
+
+
+def _tokens() -> str:
+    return ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+
+def _upper(c: str) -> str:
+    return f"nullif(upper(trim({c}, :ws)), '')"
+
+
+def _title(c: str) -> str:
+    return ("nullif(array_to_string(list_transform("
+            f"regexp_extract_all(lower(trim({c}, :ws)), '\\p{{L}}+|\\P{{L}}+'), "
+            "lambda w: CASE WHEN regexp_matches(w, '^\\p{L}') "
+            "THEN upper(substring(w, 1, 1)) || substring(w, 2) ELSE w END), ''), '')")
+
+
+def _flag(c: str) -> str:
+    x = f"lower(trim({c}, :ws))"
+    return (f"CASE WHEN {x} IN ('yes', 'y', 'true', '1') THEN TRUE "
+            f"WHEN {x} IN ('no', 'n', 'false', '0') THEN FALSE END")
+
+
+def _state(c: str) -> str:
+    return f"CASE WHEN length(upper(trim({c}, :ws))) = 2 THEN upper(trim({c}, :ws)) END"
+
+
+def _not_applicable(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL OR trim({c}, :ws) IN ('', 'nan') "
+            f"THEN 'Not Applicable' ELSE trim({c}, :ws) END")
+
+
+def cleaned_cte() -> str:
+    """``WITH ... cleaned AS (...)`` over the raw tables (no trailing query)."""
+    text = (HERE / "cleaned_records.sql").read_text()
+    body = "\n".join(line for line in text.splitlines()
+                     if not line.startswith("--"))
+    fields = {
+        "token_nulled": ",\n    ".join(
+            f"CASE WHEN CAST({c} AS VARCHAR) IN ({_tokens()}) THEN NULL "
+            f"ELSE CAST({c} AS VARCHAR) END AS {c}" for c in RECORD_COLUMNS),
+        "flags_a": ",\n    ".join(f"{_flag(c)} AS {c}" for c in FLAG_COLUMNS[:11]),
+        "flag_contributed_to_accident": _flag("contributed_to_accident"),
+    }
+    for c in UPPER_TEXT:
+        fields[f"upper_{c}"] = _upper(c)
+    for c in TITLE_TEXT:
+        fields[f"title_{c}"] = _title(c)
+    for c in STATE_CODES:
+        fields[f"state_{c}"] = _state(c)
+    for c in NOT_APPLICABLE_FIELDS:
+        fields[f"na_{c}"] = _not_applicable(c)
+    for key, value in fields.items():
+        body = body.replace(f"<<{key}>>", value)
+    body = body.replace(":ws", _ws())
+    return "WITH " + body.strip() + "\n"
+
+
+def reference_sql(name: str) -> str:
+    """A complete DuckDB statement for the query ``name``."""
+    query = (HERE / f"{name}.sql").read_text()
+    query = "\n".join(line for line in query.splitlines()
+                      if not line.startswith("--"))
+    return cleaned_cte() + query.strip() + "\n"
+
+
+def available() -> list[str]:
+    """Names of the queries that have a reference statement."""
+    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem != "cleaned_records")

@@ -48,9 +48,47 @@ def null_record_tokens(raw: DataFrame) -> DataFrame:
         for c in RECORD_COLUMNS])
 
 
-def drop_exact_repeats(records: DataFrame) -> DataFrame:
-    """Rows equal in every record column (nulls equal) kept once."""
-    return records.dropDuplicates(RECORD_COLUMNS)
+def _null_mask(columns: list[str]) -> Column:
+    """A bigint with bit i set when column i is null.
+
+    Spark's multi-column hashes skip nulls, so without the mask rows that
+    differ only in which column is null would hash alike.
+    """
+    mask = F.lit(0).cast("long")
+    for i, c in enumerate(columns):
+        mask = mask + F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+    return mask
+
+
+def drop_exact_repeats(records: DataFrame,
+                       columns: list[str] | None = None) -> DataFrame:
+    """Rows equal in every record column (nulls equal) kept once.
+
+    Grouping on 43 string keys is expensive, so rows are grouped on a
+    128-bit fingerprint (two independent 64-bit hashes of the values and
+    their null mask) and one row of each group is kept. A third hash checks
+    every group: a group whose rows differ in it holds different records
+    (a fingerprint collision), and only such groups are deduplicated again
+    on the full column values. The result is exact; the fallback is empty
+    in practice, and adaptive execution then skips its scan.
+
+    Identical rows collapse in the map-side partial aggregate, so a record
+    repeated many times never concentrates in one task.
+    """
+    cols = list(columns or RECORD_COLUMNS)
+    mask = _null_mask(cols)
+    fp = records.select(
+        F.xxhash64(mask, *cols).alias("_h1"),
+        F.xxhash64(F.lit(0x5BD1E995), mask, *reversed(cols)).alias("_h2"),
+        F.hash(mask, *cols).alias("_h3"),
+        F.struct(*cols).alias("_r"))
+    groups = fp.groupBy("_h1", "_h2").agg(
+        F.first("_r").alias("_r"), F.min("_h3").alias("_lo"), F.max("_h3").alias("_hi"))
+    single = groups.where(F.col("_lo") == F.col("_hi")).select("_r.*")
+    clashes = groups.where(F.col("_lo") != F.col("_hi")).select("_h1", "_h2")
+    resolved = (fp.join(clashes, ["_h1", "_h2"], "left_semi")
+                .select("_r.*").dropDuplicates(cols))
+    return single.unionByName(resolved)
 
 
 def alias_table(aliases: DataFrame, value_col: str, prefix: str) -> DataFrame:

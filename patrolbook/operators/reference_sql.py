@@ -86,7 +86,11 @@ def reference_sql(name: str) -> str:
     query = (HERE / f"{name}.sql").read_text()
     query = "\n".join(line for line in query.splitlines()
                       if not line.startswith("--"))
-    return cleaned_cte() + query.strip() + "\n"
+    query = query.strip()
+    if query[:4].upper() == "WITH":
+        # Continue the common table expression list of the cleaned records.
+        return cleaned_cte().rstrip() + ",\n" + query[4:].lstrip() + "\n"
+    return cleaned_cte() + query + "\n"
 
 
 def available() -> list[str]:

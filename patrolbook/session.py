@@ -19,7 +19,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Wide cleaning projections make inferred constraint sets explode in
+    # the optimizer; the filters they would add are not needed here.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 

@@ -3,11 +3,15 @@
 -- It is a second, independent statement of the cleaning rules that the
 -- tests compare the Spark plan with. :ws is replaced by the white-space
 -- characters that strip removes; :tokens by the missing-value tokens.
-raw AS (
-  SELECT DISTINCT
-    <<token_nulled>>
+raw_all AS (
+  SELECT
+    <<token_nulled>>,
+    source_file, exported_at
   FROM stop_records
 ),
+raw AS (
+  SELECT DISTINCT <<record_columns>> FROM raw_all
+),
 make_lookup AS (
   SELECT upper(trim(code, :ws)) AS code, min(make) AS make
   FROM make_aliases GROUP BY 1

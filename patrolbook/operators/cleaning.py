@@ -38,14 +38,16 @@ def cleaned_name(raw: str) -> str:
     return RENAMES.get(raw, raw)
 
 
-def null_record_tokens(raw: DataFrame) -> DataFrame:
+def null_record_tokens(raw: DataFrame, keep: list[str] = ()) -> DataFrame:
     """The 43 record columns with missing tokens nulled; absent columns are
-    null and other columns are dropped."""
+    null. Other columns are dropped, except those named in ``keep``, which
+    are passed through as text (null when absent)."""
     present = set(raw.columns)
-    return raw.select([
-        (null_tokens(F.col(c).cast("string")) if c in present
-         else F.lit(None).cast("string")).alias(c)
-        for c in RECORD_COLUMNS])
+    record = [(null_tokens(F.col(c).cast("string")) if c in present
+               else F.lit(None).cast("string")).alias(c) for c in RECORD_COLUMNS]
+    kept = [(F.col(c).cast("string") if c in present
+             else F.lit(None).cast("string")).alias(c) for c in keep]
+    return raw.select(record + kept)
 
 
 def _null_mask(columns: list[str]) -> Column:
@@ -60,8 +62,8 @@ def _null_mask(columns: list[str]) -> Column:
     return mask
 
 
-def drop_exact_repeats(records: DataFrame,
-                       columns: list[str] | None = None) -> DataFrame:
+def drop_exact_repeats(records: DataFrame, columns: list[str] | None = None,
+                       copies: str | None = None) -> DataFrame:
     """Rows equal in every record column (nulls equal) kept once.
 
     Grouping on 43 string keys is expensive, so rows are grouped on a
@@ -73,7 +75,8 @@ def drop_exact_repeats(records: DataFrame,
     in practice, and adaptive execution then skips its scan.
 
     Identical rows collapse in the map-side partial aggregate, so a record
-    repeated many times never concentrates in one task.
+    repeated many times never concentrates in one task. With ``copies``
+    the result also says how many input rows each kept row stands for.
     """
     cols = list(columns or RECORD_COLUMNS)
     mask = _null_mask(cols)
@@ -83,11 +86,15 @@ def drop_exact_repeats(records: DataFrame,
         F.hash(mask, *cols).alias("_h3"),
         F.struct(*cols).alias("_r"))
     groups = fp.groupBy("_h1", "_h2").agg(
-        F.first("_r").alias("_r"), F.min("_h3").alias("_lo"), F.max("_h3").alias("_hi"))
-    single = groups.where(F.col("_lo") == F.col("_hi")).select("_r.*")
+        F.first("_r").alias("_r"), F.min("_h3").alias("_lo"), F.max("_h3").alias("_hi"),
+        F.count(F.lit(1)).alias("_n"))
+    extra = [F.col("_n").alias(copies)] if copies else []
+    single = groups.where(F.col("_lo") == F.col("_hi")).select("_r.*", *extra)
     clashes = groups.where(F.col("_lo") != F.col("_hi")).select("_h1", "_h2")
     resolved = (fp.join(clashes, ["_h1", "_h2"], "left_semi")
-                .select("_r.*").dropDuplicates(cols))
+                .groupBy(*[F.col(f"_r.{c}").alias(c) for c in cols])
+                .agg(F.count(F.lit(1)).alias("_n"))
+                .select(*cols, *extra))
     return single.unionByName(resolved)
 
 

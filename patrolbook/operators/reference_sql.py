@@ -16,7 +16,8 @@ from pathlib import Path
 from patrolbook.functions.text import WHITESPACE
 from patrolbook.operators.cleaning import (NOT_APPLICABLE_FIELDS, STATE_CODES,
                                            TITLE_TEXT, UPPER_TEXT)
-from patrolbook.schema import FLAG_COLUMNS, MISSING_TOKENS, RECORD_COLUMNS
+from patrolbook.schema import (CLEANED_COLUMNS, FLAG_COLUMNS, MISSING_TOKENS,
+                               RECORD_COLUMNS)
 
 HERE = Path(__file__).parent
 
@@ -55,12 +56,21 @@ def _not_applicable(c: str) -> str:
             f"THEN 'Not Applicable' ELSE trim({c}, :ws) END")
 
 
+def _fields() -> dict[str, str]:
+    return {
+        "record_columns": ", ".join(RECORD_COLUMNS),
+        "null_counts": ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}"
+                                 for c in CLEANED_COLUMNS if c != "id"),
+    }
+
+
 def cleaned_cte() -> str:
     """``WITH ... cleaned AS (...)`` over the raw tables (no trailing query)."""
     text = (HERE / "cleaned_records.sql").read_text()
     body = "\n".join(line for line in text.splitlines()
                      if not line.startswith("--"))
     fields = {
+        **_fields(),
         "token_nulled": ",\n    ".join(
             f"CASE WHEN CAST({c} AS VARCHAR) IN ({_tokens()}) THEN NULL "
             f"ELSE CAST({c} AS VARCHAR) END AS {c}" for c in RECORD_COLUMNS),
@@ -84,6 +94,9 @@ def cleaned_cte() -> str:
 def reference_sql(name: str) -> str:
     """A complete DuckDB statement for the query ``name``."""
     query = (HERE / f"{name}.sql").read_text()
+    for key, value in _fields().items():
+        query = query.replace(f"<<{key}>>", value)
+    query = query.replace(":ws", _ws())
     query = "\n".join(line for line in query.splitlines()
                       if not line.startswith("--"))
     query = query.strip()

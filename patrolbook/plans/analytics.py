@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patrolbook.operators import approx as A
+from patrolbook.operators import cleaning as C
 from patrolbook.operators import geo as G
+from patrolbook.operators import profiling as P
 from patrolbook.operators import queries as Q
 from patrolbook.operators import reports as R
 from patrolbook.operators.cleaning import clean_records
@@ -223,3 +225,47 @@ def approx_top_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_daily_agencies_active(spark: SparkSession, folder: str) -> DataFrame:
     return A.approx_daily_agencies_active(cleaned(spark, folder))
+
+
+def clean_stop_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The violations table (with ``id``) built from the folder's records."""
+    return C.clean_stop_records(T.stop_records(spark, folder), T.make_aliases(spark, folder),
+                                T.color_aliases(spark, folder))
+
+
+def clean_when_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return C.when_fields(T.stop_records(spark, folder))
+
+
+def clean_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    return C.coordinates(T.stop_records(spark, folder))
+
+
+def flag_value_map(spark: SparkSession, folder: str) -> DataFrame:
+    return P.flag_value_map(T.stop_records(spark, folder))
+
+
+def text_value_map(spark: SparkSession, folder: str) -> DataFrame:
+    return P.text_value_map(T.stop_records(spark, folder))
+
+
+def code_value_map(spark: SparkSession, folder: str) -> DataFrame:
+    return P.code_value_map(T.stop_records(spark, folder))
+
+
+def vehicle_value_map(spark: SparkSession, folder: str) -> DataFrame:
+    return P.vehicle_value_map(T.stop_records(spark, folder), T.make_aliases(spark, folder),
+                               T.color_aliases(spark, folder))
+
+
+def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    return P.duplicate_report(T.stop_records(spark, folder))
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return P.null_profile(cleaned(spark, folder))
+
+
+def rejected_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return P.rejected_value_counts(T.stop_records(spark, folder), T.make_aliases(spark, folder),
+                                   T.color_aliases(spark, folder))

@@ -24,9 +24,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_TOKENS_SQL = ", ".join(sql_string(t) for t in MISSING_TOKENS)
+
+
 def null_tokens(c: Column | str) -> Column:
-    """Null when the cell is empty or exactly one of the missing tokens."""
-    c = _col(c)
+    """Null when the cell is empty or exactly one of the missing tokens.
+
+    Given a column name, the rule is built as one SQL expression (a single
+    call into the JVM instead of one per token).
+    """
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN CAST(`{c}` AS STRING) IN ({_TOKENS_SQL}) THEN NULL "
+                      f"ELSE CAST(`{c}` AS STRING) END")
     return F.when(~c.isin(MISSING_TOKENS), c)
 
 

@@ -13,36 +13,42 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _CLOCK = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 
 
-def parse_date(c: Column | str, max_year: int = MAX_STOP_YEAR) -> Column:
-    """``M/d/yyyy`` (one or two digit month and day), else ``yyyy-MM-dd``.
-
-    Impossible dates and other text give null, and so does a date in a year
-    after ``max_year`` (there is no lower bound). Both forms are rewritten
-    to ISO text and cast with ``try_cast``, which rejects 02/30 or month 13.
-    """
+def parse_date_any_year(c: Column | str) -> Column:
+    """``M/d/yyyy`` (one or two digit month and day), else ``yyyy-MM-dd``;
+    impossible dates (02/30, month 13) and other text give null."""
     c = _col(c)
-    us = F.concat_ws(
-        "-", F.regexp_extract(c, _US_DATE, 3),
-        F.lpad(F.regexp_extract(c, _US_DATE, 1), 2, "0"),
-        F.lpad(F.regexp_extract(c, _US_DATE, 2), 2, "0"))
-    iso = (F.when(c.rlike(_US_DATE), us)
-           .when(c.rlike(_ISO_DATE), c))
-    d = iso.try_cast("date")
+    return (F.when(c.rlike(_US_DATE), F.try_to_date(c, "M/d/yyyy"))
+            .when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd")))
+
+
+def cap_year(d: Column | str, max_year: int = MAX_STOP_YEAR) -> Column:
+    """The date, or null when its year is after ``max_year``."""
+    d = _col(d)
     return F.when(F.year(d) <= max_year, d)
 
 
+def parse_date(c: Column | str, max_year: int = MAX_STOP_YEAR) -> Column:
+    """``parse_date_any_year`` with dates after ``max_year`` nulled (there
+    is no lower bound)."""
+    return cap_year(parse_date_any_year(c), max_year)
+
+
+def clock_text(c: Column | str) -> Column:
+    """The stripped text with each ``.`` made ``:``."""
+    return F.translate(strip(c), ".", ":")
+
+
+def parse_clock(x: Column | str) -> Column:
+    """``HH:mm:ss`` from text that must be three one- or two-digit numbers
+    with hour 0-23 and minute and second 0-59, else null."""
+    x = _col(x)
+    t = F.try_to_timestamp(x, F.lit("H:m:s"))
+    return F.when(x.rlike(_CLOCK), F.date_format(t, "HH:mm:ss"))
+
+
 def parse_time(c: Column | str) -> Column:
-    """Clock time as ``HH:mm:ss``, or null.
-
-    The text is stripped and each ``.`` becomes ``:``; it must then be three
-    one- or two-digit numbers with hour 0-23 and minute and second 0-59.
-    """
-    x = F.translate(strip(c), ".", ":")
-    h = F.regexp_extract(x, _CLOCK, 1).try_cast("int")
-    m = F.regexp_extract(x, _CLOCK, 2).try_cast("int")
-    s = F.regexp_extract(x, _CLOCK, 3).try_cast("int")
-    ok = x.rlike(_CLOCK) & h.between(0, 23) & m.between(0, 59) & s.between(0, 59)
-    return F.when(ok, F.format_string("%02d:%02d:%02d", h, m, s))
+    """Clock time as ``HH:mm:ss``, or null (see ``parse_clock``)."""
+    return parse_clock(clock_text(c))
 
 
 def stop_hour(time_text: Column | str) -> Column:

@@ -7,7 +7,8 @@ The plan is one scan, one exchange and row-local projections:
    the only shuffle; identical rows collapse map-side first, so a record
    repeated many times never concentrates in one task;
 3. every column is cleaned by a ``Column`` rule, and make and colour codes
-   are resolved through size-checked broadcast joins with the alias tables.
+   are resolved through joins with the alias tables, which the planner
+   broadcasts while their estimated size is under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from patrolbook.functions import values as V
 from patrolbook.functions import when as W
 from patrolbook.functions.text import (null_tokens, strip_text, title_text,
                                        upper_text)
-from patrolbook.operators.joins import checked_broadcast
 from patrolbook.schema import (CLEANED_COLUMNS, FLAG_COLUMNS, RECORD_COLUMNS,
                                RENAMES)
 
@@ -43,7 +43,7 @@ def null_record_tokens(raw: DataFrame, keep: list[str] = ()) -> DataFrame:
     null. Other columns are dropped, except those named in ``keep``, which
     are passed through as text (null when absent)."""
     present = set(raw.columns)
-    record = [(null_tokens(F.col(c).cast("string")) if c in present
+    record = [(null_tokens(c) if c in present
                else F.lit(None).cast("string")).alias(c) for c in RECORD_COLUMNS]
     kept = [(F.col(c).cast("string") if c in present
              else F.lit(None).cast("string")).alias(c) for c in keep]
@@ -56,10 +56,8 @@ def _null_mask(columns: list[str]) -> Column:
     Spark's multi-column hashes skip nulls, so without the mask rows that
     differ only in which column is null would hash alike.
     """
-    mask = F.lit(0).cast("long")
-    for i, c in enumerate(columns):
-        mask = mask + F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
-    return mask
+    terms = " + ".join(f"IF(`{c}` IS NULL, {1 << i}L, 0L)" for i, c in enumerate(columns))
+    return F.expr(terms)
 
 
 def drop_exact_repeats(records: DataFrame, columns: list[str] | None = None,
@@ -112,8 +110,11 @@ def with_aliases(records: DataFrame, make_aliases: DataFrame,
                  color_aliases: DataFrame) -> DataFrame:
     """Adds make and colour lookup results (``_make_code``/``_make_value``,
     ``_color_code``/``_color_value``) by left joins on the code."""
-    makes = checked_broadcast(alias_table(make_aliases, "make", "_make"))
-    colors = checked_broadcast(alias_table(color_aliases, "color", "_color"))
+    # The planner broadcasts a lookup when its estimated size is under
+    # spark.sql.autoBroadcastJoinThreshold (the alias tables are a few KB)
+    # and shuffles both sides otherwise, so no hint is forced here.
+    makes = alias_table(make_aliases, "make", "_make")
+    colors = alias_table(color_aliases, "color", "_color")
     return (records
             .join(makes, V.lookup_key(F.col("make")) == F.col("_make_code"), "left")
             .join(colors, V.lookup_key(F.col("color")) == F.col("_color_code"), "left"))
@@ -131,14 +132,23 @@ def cleaned_color() -> Column:
 
 def cleaned_columns() -> dict[str, Column]:
     """Cleaned name -> expression over token-nulled raw records joined with
-    the alias lookups (see ``with_aliases``)."""
-    date = W.parse_date(F.col("date_of_stop"))
-    time = W.parse_time(F.col("time_of_stop"))
-    hour = W.stop_hour(time)
+    the alias lookups (see ``with_aliases``).
+
+    Nested rules repeat their inputs, so this form is meant for checks on
+    one column at a time; ``clean_distinct_records`` stages the derived
+    columns instead.
+    """
+    out = _direct_columns()
+    out.update(_derived_columns(out["date_of_stop"], out["time_of_stop"]))
+    return out
+
+
+def _direct_columns() -> dict[str, Column]:
+    """Cleaned columns computed from raw columns alone."""
     out: dict[str, Column] = {
         "seq_id": F.col("seqid"),
-        "date_of_stop": date,
-        "time_of_stop": time,
+        "date_of_stop": W.parse_date(F.col("date_of_stop")),
+        "time_of_stop": W.parse_time(F.col("time_of_stop")),
         "latitude": V.clean_latitude(F.col("latitude")),
         "longitude": V.clean_longitude(F.col("longitude")),
         "vehicle_type": F.col("vehicletype"),
@@ -147,11 +157,6 @@ def cleaned_columns() -> dict[str, Column]:
         "color": cleaned_color(),
         "race": V.clean_race(F.col("race")),
         "gender": V.clean_gender(F.col("gender")),
-        "stop_hour": hour,
-        "time_of_day": W.time_of_day(hour),
-        "day_of_week": W.day_of_week(date),
-        "month": W.month_of(date),
-        "year_of_stop": W.year_of(date),
     }
     for c in COPIED:
         out.setdefault(cleaned_name(c), F.col(c))
@@ -170,12 +175,36 @@ def cleaned_columns() -> dict[str, Column]:
     return out
 
 
+def _derived_columns(date: Column, time: Column) -> dict[str, Column]:
+    """Time features derived from the cleaned date and time."""
+    hour = W.stop_hour(time)
+    return {
+        "stop_hour": hour,
+        "time_of_day": W.time_of_day(hour),
+        "day_of_week": W.day_of_week(date),
+        "month": W.month_of(date),
+        "year_of_stop": W.year_of(date),
+    }
+
+
 def clean_distinct_records(distinct: DataFrame, make_aliases: DataFrame,
                            color_aliases: DataFrame) -> DataFrame:
-    """Clean already token-nulled, deduplicated records (no id column)."""
-    exprs = cleaned_columns()
+    """Clean already token-nulled, deduplicated records (no id column).
+
+    The columns are computed in stages (raw rules, then hour and calendar
+    features, then the time-of-day bucket) so each parsed value is computed
+    once and referenced by name afterwards.
+    """
+    direct = _direct_columns()
     joined = with_aliases(distinct, make_aliases, color_aliases)
-    return joined.select([exprs[c].alias(c) for c in CLEANED_COLUMNS if c != "id"])
+    stage1 = joined.select([e.alias(c) for c, e in direct.items()])
+    date = F.col("date_of_stop")
+    stage2 = stage1.select("*", W.stop_hour(F.col("time_of_stop")).alias("stop_hour"),
+                           W.day_of_week(date).alias("day_of_week"),
+                           W.month_of(date).alias("month"),
+                           W.year_of(date).alias("year_of_stop"))
+    stage3 = stage2.withColumn("time_of_day", W.time_of_day(F.col("stop_hour")))
+    return stage3.select([c for c in CLEANED_COLUMNS if c != "id"])
 
 
 def clean_records(raw: DataFrame, make_aliases: DataFrame,
@@ -209,15 +238,16 @@ def clean_stop_records(raw: DataFrame, make_aliases: DataFrame,
 def when_fields(raw: DataFrame) -> DataFrame:
     """Per raw row, repeats kept: the raw date and time and the parsed
     date, time, hour, time-of-day bucket, weekday, month and year."""
-    rd = null_tokens(F.col("date_of_stop").cast("string"))
-    rt = null_tokens(F.col("time_of_stop").cast("string"))
-    date = W.parse_date(rd)
-    time = W.parse_time(rt)
-    hour = W.stop_hour(time)
-    return raw.select(
-        rd.alias("raw_date"), rt.alias("raw_time"),
-        date.alias("date_of_stop"), time.alias("time_of_stop"),
-        hour.alias("stop_hour"), W.time_of_day(hour).alias("time_of_day"),
+    staged = raw.select(null_tokens(F.col("date_of_stop").cast("string")).alias("raw_date"),
+                        null_tokens(F.col("time_of_stop").cast("string")).alias("raw_time"))
+    staged = staged.select("raw_date", "raw_time",
+                           W.parse_date(F.col("raw_date")).alias("date_of_stop"),
+                           W.parse_time(F.col("raw_time")).alias("time_of_stop"))
+    staged = staged.withColumn("stop_hour", W.stop_hour(F.col("time_of_stop")))
+    date = F.col("date_of_stop")
+    return staged.select(
+        "raw_date", "raw_time", "date_of_stop", "time_of_stop", "stop_hour",
+        W.time_of_day(F.col("stop_hour")).alias("time_of_day"),
         W.day_of_week(date).alias("day_of_week"),
         W.month_of(date).alias("month"), W.year_of(date).alias("year_of_stop"))
 

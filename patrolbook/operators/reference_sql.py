@@ -11,6 +11,7 @@ DuckDB and compare the results with the Spark operators.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from patrolbook.functions.text import WHITESPACE
@@ -91,9 +92,20 @@ def cleaned_cte() -> str:
     return "WITH " + body.strip() + "\n"
 
 
+_CONTINUES = re.compile(r"^-- Continues the statement of (\w+)\.sql", re.M)
+
+
 def reference_sql(name: str) -> str:
-    """A complete DuckDB statement for the query ``name``."""
+    """A complete DuckDB statement for the query ``name``.
+
+    A file whose header says it continues another file's statement is
+    appended to that statement (whose common table expressions it uses).
+    """
     query = (HERE / f"{name}.sql").read_text()
+    parent = _CONTINUES.search(query)
+    if parent:
+        body = "\n".join(line for line in query.splitlines() if not line.startswith("--"))
+        return reference_sql(parent.group(1)).rstrip() + "\n" + body.strip() + "\n"
     for key, value in _fields().items():
         query = query.replace(f"<<{key}>>", value)
     query = query.replace(":ws", _ws())
@@ -108,4 +120,5 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Names of the queries that have a reference statement."""
-    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem != "cleaned_records")
+    parts = {"cleaned_records", "filter_set_matches"}
+    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in parts)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patrolbook.operators import approx as A
 from patrolbook.operators import cleaning as C
+from patrolbook.operators import filter_sets as FS
 from patrolbook.operators import geo as G
 from patrolbook.operators import profiling as P
 from patrolbook.operators import queries as Q
@@ -269,3 +270,39 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     return P.rejected_value_counts(T.stop_records(spark, folder), T.make_aliases(spark, folder),
                                    T.color_aliases(spark, folder))
+
+
+def filter_set_match_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return FS.filter_set_match_counts(cleaned(spark, folder), T.filter_sets(spark, folder))
+
+
+def filter_set_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return FS.filter_set_kpis(cleaned(spark, folder), T.filter_sets(spark, folder))
+
+
+def filter_set_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return FS.filter_set_hourly_profile(cleaned(spark, folder), T.filter_sets(spark, folder))
+
+
+def filter_set_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return FS.filter_set_daily_trend(cleaned(spark, folder), T.filter_sets(spark, folder))
+
+
+def filter_set_agency_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return FS.filter_set_agency_scorecard(cleaned(spark, folder), T.filter_sets(spark, folder))
+
+
+def filter_set_top_makes(spark: SparkSession, folder: str) -> DataFrame:
+    return FS.filter_set_top_makes(cleaned(spark, folder), T.filter_sets(spark, folder))
+
+
+def facet_options(spark: SparkSession, folder: str) -> DataFrame:
+    return FS.facet_options(cleaned(spark, folder), T.filter_sets(spark, folder))
+
+
+def filtered_page(spark: SparkSession, folder: str) -> DataFrame:
+    return FS.filtered_page(cleaned(spark, folder), T.filter_sets(spark, folder))
+
+
+def filter_set_sample_points(spark: SparkSession, folder: str) -> DataFrame:
+    return FS.filter_set_sample_points(cleaned(spark, folder), T.filter_sets(spark, folder))

@@ -15,13 +15,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patrolbook.functions import values as V
 from patrolbook.functions import when as W
 from patrolbook.functions.text import (null_tokens, strip_text, title_text,
                                        upper_text)
-from patrolbook.schema import (CLEANED_COLUMNS, FLAG_COLUMNS, RECORD_COLUMNS,
-                               RENAMES)
+from patrolbook.schema import (CLEANED_COLUMNS, CLEANED_SCHEMA, FLAG_COLUMNS,
+                               RECORD_COLUMNS, RENAMES)
 
 # Columns whose values cleaning leaves untouched (apart from token nulling).
 COPIED = ["seqid", "vehicletype", "arrest_type", "search_reason",
@@ -34,6 +35,12 @@ NOT_APPLICABLE_FIELDS = ["search_disposition", "search_outcome",
                          "search_type"]
 
 
+def cleaned_schema_for(columns: list[str]) -> T.StructType:
+    """The cleaned schema restricted to ``columns``, in that order."""
+    fields = {f.name: f for f in CLEANED_SCHEMA.fields}
+    return T.StructType([fields[c] for c in columns])
+
+
 def cleaned_name(raw: str) -> str:
     return RENAMES.get(raw, raw)
 
@@ -50,7 +57,7 @@ def null_record_tokens(raw: DataFrame, keep: list[str] = ()) -> DataFrame:
     return raw.select(record + kept)
 
 
-def _null_mask(columns: list[str]) -> Column:
+def null_mask(columns: list[str]) -> Column:
     """A bigint with bit i set when column i is null.
 
     Spark's multi-column hashes skip nulls, so without the mask rows that
@@ -77,7 +84,7 @@ def drop_exact_repeats(records: DataFrame, columns: list[str] | None = None,
     the result also says how many input rows each kept row stands for.
     """
     cols = list(columns or RECORD_COLUMNS)
-    mask = _null_mask(cols)
+    mask = null_mask(cols)
     fp = records.select(
         F.xxhash64(mask, *cols).alias("_h1"),
         F.xxhash64(F.lit(0x5BD1E995), mask, *reversed(cols)).alias("_h2"),

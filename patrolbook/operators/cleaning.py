@@ -88,17 +88,16 @@ def drop_exact_repeats(records: DataFrame, columns: list[str] | None = None,
     fp = records.select(
         F.xxhash64(mask, *cols).alias("_h1"),
         F.xxhash64(F.lit(0x5BD1E995), mask, *reversed(cols)).alias("_h2"),
-        F.hash(mask, *cols).alias("_h3"),
-        F.struct(*cols).alias("_r"))
+        F.hash(mask, *cols).alias("_h3"), *cols)
     groups = fp.groupBy("_h1", "_h2").agg(
-        F.first("_r").alias("_r"), F.min("_h3").alias("_lo"), F.max("_h3").alias("_hi"),
+        *[F.first(c).alias(c) for c in cols],
+        F.min("_h3").alias("_lo"), F.max("_h3").alias("_hi"),
         F.count(F.lit(1)).alias("_n"))
     extra = [F.col("_n").alias(copies)] if copies else []
-    single = groups.where(F.col("_lo") == F.col("_hi")).select("_r.*", *extra)
+    single = groups.where(F.col("_lo") == F.col("_hi")).select(*cols, *extra)
     clashes = groups.where(F.col("_lo") != F.col("_hi")).select("_h1", "_h2")
     resolved = (fp.join(clashes, ["_h1", "_h2"], "left_semi")
-                .groupBy(*[F.col(f"_r.{c}").alias(c) for c in cols])
-                .agg(F.count(F.lit(1)).alias("_n"))
+                .groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
                 .select(*cols, *extra))
     return single.unionByName(resolved)
 

@@ -21,10 +21,21 @@ from patrolbook.operators.cleaning import clean_records
 from patrolbook.sources import tables as T
 
 
+# Cleaned-record plans already built, per session and folder. A DataFrame
+# is an immutable, lazily evaluated plan, so reusing one is like reusing a
+# view; it spares the driver from analysing the large cleaning plan again
+# for every query over the same folder.
+_CLEANED: dict[tuple[int, str], DataFrame] = {}
+
+
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned records (no id) of the folder's raw stop records."""
-    return clean_records(T.stop_records(spark, folder), T.make_aliases(spark, folder),
-                         T.color_aliases(spark, folder))
+    key = (id(spark._jsparkSession), folder)
+    if key not in _CLEANED:
+        _CLEANED[key] = clean_records(T.stop_records(spark, folder),
+                                      T.make_aliases(spark, folder),
+                                      T.color_aliases(spark, folder))
+    return _CLEANED[key]
 
 
 def total_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,3 +34,13 @@ def test_query_matches_reference(spark, duck_factory, name, folder_name):
     got = getattr(analytics, name)(spark, folder)
     ref = duck_rows(duck_factory(folder), reference_sql(name), got.columns)
     assert_same_multiset(spark_rows(got), ref, name)
+
+
+STREAM_EQUIVALENTS = {"stream_daily_summary": "daily_summary",
+                      "stream_severity_by_sub_agency": "severity_by_sub_agency"}
+
+
+@pytest.mark.parametrize("stream_name,batch_name", sorted(STREAM_EQUIVALENTS.items()))
+def test_streamed_summaries_state_the_batch_result(stream_name, batch_name):
+    """A streamed summary, once all input is processed, equals the batch one."""
+    assert reference_sql(stream_name) == reference_sql(batch_name)

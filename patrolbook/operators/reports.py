@@ -259,3 +259,12 @@ def agency_scorecard(df: DataFrame, k: int = 15) -> DataFrame:
               count_true("fatal").cast("long").alias("fatalities"),
               count_true("personal_injury").cast("long").alias("injuries")))
     return top_k(g, "accidents", ["sub_agency"], k)
+
+
+def hourly_by_weekday(df: DataFrame) -> DataFrame:
+    """Rows per weekday and hour (both known), Monday first, hours
+    ascending; the table behind a weekday-by-hour heat map. Empty cells
+    are absent."""
+    counts = count_by(df, ["day_of_week", "stop_hour"], drop_null_keys=True)
+    days = F.array(*[F.lit(d) for d in WEEKDAYS])
+    return counts.orderBy(F.array_position(days, F.col("day_of_week")), "stop_hour")

@@ -317,3 +317,7 @@ def filtered_page(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_set_sample_points(spark: SparkSession, folder: str) -> DataFrame:
     return FS.filter_set_sample_points(cleaned(spark, folder), T.filter_sets(spark, folder))
+
+
+def hourly_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return R.hourly_by_weekday(cleaned(spark, folder))

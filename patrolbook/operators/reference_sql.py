@@ -58,7 +58,12 @@ def _not_applicable(c: str) -> str:
 
 
 def _fields() -> dict[str, str]:
+    from patrolbook.operators.profiling import REJECTABLE
+    from patrolbook.operators.cleaning import cleaned_name
     return {
+        "rejectable_present": ", ".join(f"count({r}) AS {cleaned_name(r)}" for r in REJECTABLE),
+        "rejectable_kept": ", ".join(f"count({cleaned_name(r)}) AS {cleaned_name(r)}"
+                                     for r in REJECTABLE),
         "record_columns": ", ".join(RECORD_COLUMNS),
         "null_counts": ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}"
                                  for c in CLEANED_COLUMNS if c != "id"),

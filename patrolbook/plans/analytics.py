@@ -18,26 +18,42 @@ from patrolbook.operators import profiling as P
 from patrolbook.operators import queries as Q
 from patrolbook.operators import reports as R
 from patrolbook.operators.cleaning import clean_records
+from patrolbook.session import scratch_path
 from patrolbook.sources import tables as T
+from patrolbook.sources.catalog import read_violations, write_violations
 
 
-# Cleaned-record plans already built, per session and folder. A DataFrame
-# is an immutable, lazily evaluated plan, so reusing one is like reusing a
-# view; it spares the driver from analysing the large cleaning plan again
-# for every query over the same folder.
+# Cleaned records already prepared, per session and folder.
 _CLEANED: dict[tuple[int, str], DataFrame] = {}
 
 
-def cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned records (no id) of the folder's raw stop records."""
-    key = (id(spark._jsparkSession), folder)
+def cleaned(spark: SparkSession, folder: str, materialize: bool = True) -> DataFrame:
+    """Cleaned records (no id) of the folder's raw stop records.
+
+    Every query of a session starts from the same cleaned records, so they
+    are prepared once per session and folder: written as Parquet below the
+    session's shared checkpoint folder (partitioned by stop year) and read
+    back, which cuts the lineage and lets each query read only the columns
+    and years it needs. Without a checkpoint folder (or with
+    ``materialize=False``) the lazy cleaning plan is returned instead.
+    """
+    key = (id(spark._jsparkSession), folder, materialize)
     if key not in _CLEANED:
-        _CLEANED[key] = clean_records(T.stop_records(spark, folder),
-                                      T.make_aliases(spark, folder),
-                                      T.color_aliases(spark, folder))
+        plan = clean_records(T.stop_records(spark, folder), T.make_aliases(spark, folder),
+                             T.color_aliases(spark, folder))
+        if materialize and _has_checkpoint_dir(spark):
+            path = scratch_path(spark, "cleaned")
+            write_violations(plan, path)
+            plan = read_violations(spark, path, with_id=False)
+        _CLEANED[key] = plan
     return _CLEANED[key]
 
 
+def _has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None)
+                or spark.sparkContext.getCheckpointDir())
+
+
 def total_count(spark: SparkSession, folder: str) -> DataFrame:
     return Q.total_count(cleaned(spark, folder))
 

@@ -12,23 +12,36 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patrolbook.schema import CLEANED_SCHEMA
 
 TABLE = "violations"
 
 
+# Upper bound on rows per output file, so files stay a manageable size.
+MAX_ROWS_PER_FILE = 5_000_000
+
+
 def write_violations(cleaned: DataFrame, path: str) -> None:
     """Writes the cleaned table as Parquet partitioned by stop year,
     replacing what is at ``path``.
 
-    Rows are clustered by year before the write so each task writes few
-    files, and sorted by date within a partition so Parquet statistics
-    prune date ranges.
+    There is no shuffle: each task sorts its rows by year and date and
+    writes one file per year it holds (never a whole year in one task), and
+    the date order gives Parquet statistics that prune date ranges.
     """
-    (cleaned.repartition("year_of_stop")
-     .sortWithinPartitions("date_of_stop")
-     .write.mode("overwrite").partitionBy("year_of_stop").parquet(path))
+    (cleaned.sortWithinPartitions("year_of_stop", "date_of_stop")
+     .write.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+     .partitionBy("year_of_stop").parquet(path))
+
+
+def read_violations(spark: SparkSession, path: str, with_id: bool = True) -> DataFrame:
+    """The table written by ``write_violations``, typed and in column
+    order (the partition column is typed by the schema, not inferred)."""
+    fields = [f for f in CLEANED_SCHEMA.fields if with_id or f.name != "id"]
+    schema = T.StructType(fields)
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in fields])
 
 
 def _ddl_columns() -> str:

@@ -1,9 +1,9 @@
-"""Reference SQL for the queries, in DuckDB's dialect.
+"""SQL statements of the expected query results, in DuckDB's dialect.
 
 Each query that has a closed-form SQL statement keeps it in a ``.sql`` file
 beside this module, named for what it computes. The statements read the
 cleaned records through the common table expression of
-``cleaned_records.sql``; ``reference_sql(name)`` returns a complete
+``cleaned_records.sql``; ``expected_sql(name)`` returns a complete
 statement over the raw tables ``stop_records``, ``make_aliases``,
 ``color_aliases`` and ``filter_sets``. The tests run these statements in
 DuckDB and compare the results with the Spark operators.
@@ -100,7 +100,7 @@ def cleaned_cte() -> str:
 _CONTINUES = re.compile(r"^-- Continues the statement of (\w+)\.sql", re.M)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """A complete DuckDB statement for the query ``name``.
 
     A file whose header says it continues another file's statement is
@@ -110,7 +110,7 @@ def reference_sql(name: str) -> str:
     parent = _CONTINUES.search(query)
     if parent:
         body = "\n".join(line for line in query.splitlines() if not line.startswith("--"))
-        return reference_sql(parent.group(1)).rstrip() + "\n" + body.strip() + "\n"
+        return expected_sql(parent.group(1)).rstrip() + "\n" + body.strip() + "\n"
     for key, value in _fields().items():
         query = query.replace(f"<<{key}>>", value)
     query = query.replace(":ws", _ws())
@@ -124,6 +124,6 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the queries that have a reference statement."""
+    """Names of the queries that have an expected-result statement."""
     parts = {"cleaned_records", "filter_set_matches"}
     return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in parts)

@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with reference results as multisets."""
+"""Helpers to compare Spark results with expected results as multisets."""
 
 from __future__ import annotations
 
@@ -51,4 +51,4 @@ def assert_same_multiset(left, right, label=""):
     only_left, only_right = multiset_diff(left, right)
     assert not only_left and not only_right, (
         f"{label}: {len(left)} vs {len(right)} rows\n"
-        f"only in Spark: {only_left}\nonly in reference: {only_right}")
+        f"only in Spark: {only_left}\nonly in expected: {only_right}")

@@ -54,9 +54,24 @@ def distinct_records(stream: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(["_h1", "_h2"]).drop("_h1", "_h2")
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+# Partitions of the streaming state; fixed by the checkpoint at first start.
+STATE_PARTITIONS = 16
+
+
+def _run(writer, available_now: bool, spark: SparkSession | None = None,
+         partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+    """Starts the query. The number of state partitions is taken from
+    ``spark.sql.shuffle.partitions`` when a query first starts, so it is set
+    for the start and restored afterwards."""
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    if spark is None:
+        return writer.start()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def start_clean_ingest(stream: DataFrame, make_aliases: DataFrame, color_aliases: DataFrame,
@@ -76,7 +91,7 @@ def start_clean_ingest(stream: DataFrame, make_aliases: DataFrame, color_aliases
 
     writer = (distinct.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(writer, available_now)
+    return _run(writer, available_now, stream.sparkSession)
 
 
 def read_violations(spark: SparkSession, target: str) -> DataFrame:
@@ -131,7 +146,7 @@ def _start_summary(stream: DataFrame, make_aliases: DataFrame, color_aliases: Da
 
     writer = (counts.writeStream.foreachBatch(write_batch).outputMode("complete")
               .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return _run(writer, available_now, stream.sparkSession)
 
 
 def start_daily_summary(stream: DataFrame, make_aliases: DataFrame, color_aliases: DataFrame,
@@ -172,7 +187,7 @@ def start_export_ingest(stream: DataFrame, target: str, checkpoint: str,
     records = parse_export_files(once)
     writer = (records.writeStream.format("parquet").option("path", target)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(writer, available_now)
+    return _run(writer, available_now, stream.sparkSession)
 
 
 def read_raw_records(spark: SparkSession, target: str) -> DataFrame:

@@ -16,10 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patrolbook.session import stable
+
 #: Share of a site's pages above which a line is boilerplate.
 MAX_SHARE = 0.02
 #: Pages that must hold the line, so that small sites keep what two pages share.
 MIN_PAGES = 5
+#: Lines and characters of the lists that are sent to every executor, at most (some 8 MB).
+MAX_BROADCAST = 1_000_000
 
 
 def _digest(line: Column) -> Column:
@@ -48,7 +52,10 @@ def drop_boilerplate(docs: DataFrame, site: Column | None = None, max_share: flo
     ``site`` tells the site of a row; by default it is the column ``source``.
     """
     of = F.coalesce((F.col("source") if site is None else site).cast("string"), F.lit(""))
-    found = boilerplate_lines(docs.select(of.alias("site"), "text"), max_share, min_pages)
+    found = stable(boilerplate_lines(docs.select(of.alias("site"), "text"), max_share, min_pages))
+    size = found.agg(F.sum(F.size("digests") + F.length("site") + 8)).first()[0] or 0
+    if size <= MAX_BROADCAST:  # else both sides are shuffled by site, and Spark splits large sites
+        found = F.broadcast(found)
     rows = docs.select(F.struct("*").alias("row"), of.alias("site")).join(found, "site", "left")
     text = F.col("row.text")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("digests", _digest(x))), "\n")

@@ -78,9 +78,11 @@ class Restorer:
 
 def words_of(text: str) -> set[str]:
     """The distinct space-separated words of ``text`` in lower case, and runs of
-    single characters as one word each."""
+    single characters as one word each, also without a first letter that may
+    be a word of its own."""
     low = text.lower()
-    return {*low.split(), *(re.sub(r"[ .\-_]", "", m) for m in APART.findall(low))}
+    joined = [re.sub(r"[ .\-_]", "", m) for m in APART.findall(low)]
+    return {*low.split(), *joined, *(x[1:] for x in joined if x[0] in "aiyoà")}
 
 
 def _disguised(word: str) -> bool:

@@ -24,8 +24,13 @@ def count_true(c: Column | str) -> Column:
 
 
 def _floor_div(num: Column, den: Column) -> Column:
-    """Integer floor division for a non-negative numerator."""
-    return F.floor(num.cast("decimal(38,0)") / den.cast("decimal(38,0)"))
+    """Integer floor division for a non-negative numerator.
+
+    The remainder goes first: a decimal quotient with a fraction is rounded
+    before it could be cut, which lifts values just below a whole number.
+    """
+    num, den = num.cast("decimal(38,0)"), den.cast("decimal(38,0)")
+    return F.floor((num - num % den) / den)
 
 
 def pct(part: Column | str, whole: Column | str, decimals: int = 2) -> Column:
@@ -48,6 +53,6 @@ def mean_rounded(sum_units: Column, n: Column, unit_decimals: int = 7,
     k = 10 ** (unit_decimals - decimals)
     s = sum_units.cast("decimal(38,0)")
     n = n.cast("decimal(38,0)")
-    mag = F.floor((F.abs(s) * 2 + n * k) / (n * (2 * k)))
+    mag = _floor_div(F.abs(s) * 2 + n * k, n * (2 * k))
     signed = F.when(s < 0, -mag).otherwise(mag)
     return F.when(n > 0, signed.cast("double") / F.lit(float(10 ** decimals)))

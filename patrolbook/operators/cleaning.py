@@ -71,35 +71,15 @@ def drop_exact_repeats(records: DataFrame, columns: list[str] | None = None,
                        copies: str | None = None) -> DataFrame:
     """Rows equal in every record column (nulls equal) kept once.
 
-    Grouping on 43 string keys is expensive, so rows are grouped on a
-    128-bit fingerprint (two independent 64-bit hashes of the values and
-    their null mask) and one row of each group is kept. A third hash checks
-    every group: a group whose rows differ in it holds different records
-    (a fingerprint collision), and only such groups are deduplicated again
-    on the full column values. The result is exact; the fallback is empty
-    in practice, and adaptive execution then skips its scan.
-
-    Identical rows collapse in the map-side partial aggregate, so a record
-    repeated many times never concentrates in one task. With ``copies``
-    the result also says how many input rows each kept row stands for.
+    One scan and one exchange. Repeats collapse in the map-side part of the
+    aggregate, so a record repeated many times never concentrates in one
+    task. With ``copies`` the result also says how many input rows each kept
+    row stands for.
     """
     cols = list(columns or RECORD_COLUMNS)
-    mask = null_mask(cols)
-    fp = records.select(
-        F.xxhash64(mask, *cols).alias("_h1"),
-        F.xxhash64(F.lit(0x5BD1E995), mask, *reversed(cols)).alias("_h2"),
-        F.hash(mask, *cols).alias("_h3"), *cols)
-    groups = fp.groupBy("_h1", "_h2").agg(
-        *[F.first(c).alias(c) for c in cols],
-        F.min("_h3").alias("_lo"), F.max("_h3").alias("_hi"),
-        F.count(F.lit(1)).alias("_n"))
-    extra = [F.col("_n").alias(copies)] if copies else []
-    single = groups.where(F.col("_lo") == F.col("_hi")).select(*cols, *extra)
-    clashes = groups.where(F.col("_lo") != F.col("_hi")).select("_h1", "_h2")
-    resolved = (fp.join(clashes, ["_h1", "_h2"], "left_semi")
-                .groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-                .select(*cols, *extra))
-    return single.unionByName(resolved)
+    if copies:
+        return records.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies))
+    return records.select(*cols).distinct()
 
 
 def alias_table(aliases: DataFrame, value_col: str, prefix: str) -> DataFrame:

@@ -210,3 +210,28 @@ def recent_days(df: DataFrame, k: int = 30) -> DataFrame:
     """The daily summary of the ``k`` latest dates with data, newest first."""
     return (daily_summary(df).orderBy(F.col("date_of_stop").desc_nulls_last())
             .limit(k))
+
+
+def stop_level_summary(cleaned: DataFrame) -> DataFrame:
+    """One row per stop: its charges, and whether any of them had an accident,
+    an injury or a fatality (null when none of them tells). Records without a
+    stop identifier are left out."""
+    return cleaned.where(F.col("seq_id").isNotNull()).groupBy("seq_id").agg(
+        n_rows().alias("charges"), F.bool_or("accident").alias("accident"),
+        F.bool_or("personal_injury").alias("injury"), F.bool_or("fatal").alias("fatality"))
+
+
+def search_hit_rates(cleaned: DataFrame) -> DataFrame:
+    """Per sub-agency and driver race: stops, searched stops, searches that
+    found contraband, and both rates. Counts are of stops, not of charges; a
+    stop's smallest known sub-agency and race stand for it."""
+    found = F.contains(F.lower("search_disposition"), F.lit("contraband"))
+    stops = cleaned.where(F.col("seq_id").isNotNull()).groupBy("seq_id").agg(
+        F.min("sub_agency").alias("sub_agency"), F.min("race").alias("race"),
+        F.coalesce(F.bool_or("search_conducted"), F.lit(False)).alias("searched"),
+        F.coalesce(F.bool_or(found), F.lit(False)).alias("found"))
+    counts = stops.groupBy("sub_agency", "race").agg(
+        n_rows().alias("stops"), F.count_if("searched").alias("searches"),
+        F.count_if(F.col("searched") & F.col("found")).alias("hits"))
+    return counts.select("*", pct("searches", "stops").alias("search_rate_pct"),
+                         pct("hits", "searches").alias("hit_rate_pct"))

@@ -337,3 +337,11 @@ def filter_set_sample_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     return R.hourly_by_weekday(cleaned(spark, folder))
+
+
+def stop_level_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.stop_level_summary(cleaned(spark, folder))
+
+
+def search_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.search_hit_rates(cleaned(spark, folder))

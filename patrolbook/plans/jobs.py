@@ -9,7 +9,7 @@ checkpoint folder (``spark.checkpoint.dir``), a new subfolder per run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patrolbook.operators import cleaning as C
@@ -22,6 +22,10 @@ from patrolbook.sources import tables as T
 from patrolbook.sources.csv_exports import parse_export_files
 
 
+# Catalog database of the loaded table.
+DATABASE = "traffic"
+
+
 def read_stop_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Raw records of every CSV export file in the folder."""
     return parse_export_files(T.export_files(spark, folder))
@@ -34,12 +38,13 @@ def clean_job(raw: DataFrame, make_aliases: DataFrame, color_aliases: DataFrame,
     repeats dropped and the null profile of the stored table."""
     tokens = C.null_record_tokens(raw)
     distinct = C.drop_exact_repeats(tokens, copies="_copies")
-    stats = distinct.agg(F.sum("_copies").alias("raw"), F.count(F.lit(1)).alias("kept"))
+    seen = Observation()
+    distinct = distinct.observe(seen, F.sum("_copies").alias("raw"), F.count(F.lit(1)).alias("kept"))
     cleaned = C.with_row_id(C.clean_distinct_records(distinct.drop("_copies"),
                                                      make_aliases, color_aliases))
     catalog.write_violations(cleaned, target)
-    stored = raw.sparkSession.read.parquet(target)
-    row = stats.first()
+    stored = catalog.read_violations(raw.sparkSession, target)
+    row = seen.get
     return {"rows_read": int(row["raw"] or 0), "rows_kept": int(row["kept"]),
             "duplicates_dropped": int((row["raw"] or 0) - row["kept"]),
             "null_profile": [tuple(r) for r in null_profile(stored).collect()],
@@ -67,20 +72,17 @@ def ingest_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_violations_table(spark: SparkSession, folder: str) -> DataFrame:
     """Creates a catalog database and table (if missing), appends the
-    cleaned records and verifies the load by row counts."""
-    cleaned = C.clean_stop_records(T.stop_records(spark, folder), T.make_aliases(spark, folder),
-                                   T.color_aliases(spark, folder))
-    location = scratch_path(spark, "warehouse")
-    database = "traffic_" + location.rsplit("-", 1)[-1][:12]
-    report = catalog.load(spark, cleaned, database, location=location)
+    cleaned records and verifies the load by row counts. Every run appends
+    again. The records are cleaned and stored first, so a failure there adds
+    nothing to the table."""
+    report = catalog.load(spark, clean_stop_records(spark, folder), DATABASE,
+                          location=scratch_path(spark, "warehouse"))
     return catalog.report_frame(spark, report)
 
 
 def encode_for_jdbc(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned records in the database encoding."""
-    cleaned = C.clean_stop_records(T.stop_records(spark, folder), T.make_aliases(spark, folder),
-                                   T.color_aliases(spark, folder))
-    return jdbc.encode_for_jdbc(cleaned)
+    """The stored violations table in the database encoding, with its ids."""
+    return jdbc.encode_for_jdbc(clean_stop_records(spark, folder))
 
 
 def read_cleaned_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,7 +112,6 @@ def dashboard_tables_for_first_filter(spark: SparkSession, folder: str) -> DataF
     first = sets.orderBy("filter_id").limit(1).collect()
     filters = FL.Filters.from_row(first[0]) if first else FL.Filters()
     page, size = (first[0]["page"], first[0]["page_size"]) if first else (1, 50)
-    size = size if size in FL.PAGE_SIZES else 50
     tables = dashboard_tables(cleaned_records(spark, folder), filters, page, size)
     tables.pop("map_points")
     return as_long_form(tables)

@@ -81,11 +81,9 @@ def parse_export_files(files: DataFrame, content: str = "content",
         "file_name", header.alias("_header"),
         F.slice("_records", 2, 2147483647).alias("_lines"))
     dupes = F.size(F.array_distinct("_header")) < F.size("_header")
-    checked = per_file.withColumn(
-        "_header",
-        F.when(dupes, F.raise_error(F.concat(
-            F.lit("two header names normalise alike in "), F.col("file_name"))))
-        .otherwise(F.col("_header")))
+    # A filter, since the planner drops a column that a query doesn't use.
+    checked = per_file.where(F.assert_true(
+        ~dupes, F.concat(F.lit("two header names normalise alike in "), F.col("file_name"))).isNull())
     lines = checked.select("file_name", "_header", F.explode("_lines").alias("_line"))
     fields = lines.select("file_name", "_header", split_fields(F.col("_line")).alias("_f"))
     cells = fields.select(

@@ -11,9 +11,8 @@ neither loses nor repeats a record.
   distinct record. There is no watermark: a record re-exported months
   later must still be recognised, and a late record must still be kept.
 * Cleaned rows are written per micro-batch into ``batch_id=N`` (overwrite),
-  partitioned by stop year inside; ids are ``N << 44`` plus Spark's
-  monotonically increasing id within the batch (at most 2048 partitions
-  per batch).
+  partitioned by stop year inside; ids hold the batch number, the partition
+  (up to 131,072) and the row in it (up to 268 million).
 * The daily and sub-agency summaries keep one aggregate row per (date,
   sub-agency) in complete mode, a table bounded by the calendar and the
   number of sub-agencies, and each batch overwrites the published summary.
@@ -31,10 +30,11 @@ from pyspark.sql.streaming import StreamingQuery
 from patrolbook.operators import cleaning as C
 from patrolbook.operators.aggregates import top_k
 from patrolbook.schema import RECORD_COLUMNS
+from patrolbook.sources import catalog
 from patrolbook.sources.csv_exports import parse_export_files
 
-MAX_BATCH_PARTITIONS = 2048
-BATCH_SHIFT = 44
+# Bits of a streamed id below the batch number and below the partition number.
+BATCH_SHIFT, PARTITION_SHIFT = 45, 28
 
 
 def raw_stream(spark: SparkSession, landing: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -54,49 +54,57 @@ def distinct_records(stream: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(["_h1", "_h2"]).drop("_h1", "_h2")
 
 
-# Partitions of the streaming state; fixed by the checkpoint at first start.
-STATE_PARTITIONS = 16
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _run(writer, available_now: bool, spark: SparkSession | None = None,
-         partitions: int = STATE_PARTITIONS) -> StreamingQuery:
-    """Starts the query. The number of state partitions is taken from
-    ``spark.sql.shuffle.partitions`` when a query first starts, so it is set
-    for the start and restored afterwards."""
+def _run(writer, available_now: bool, spark: SparkSession,
+         state_partitions: int | None) -> StreamingQuery:
+    """Starts the query with its state in RocksDB, which keeps it on disk
+    rather than in executor memory.
+
+    The checkpoint fixes the number of state partitions at the first start:
+    ``state_partitions``, or else the session's shuffle partitions. Settings
+    changed for the start are restored afterwards."""
     writer = writer.trigger(availableNow=True) if available_now else writer
-    if spark is None:
-        return writer.start()
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    wanted = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+    if state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def start_clean_ingest(stream: DataFrame, make_aliases: DataFrame, color_aliases: DataFrame,
-                       target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                       target: str, checkpoint: str, available_now: bool = True,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Cleans arriving records into the violations table at ``target``."""
     distinct = distinct_records(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         cleaned = C.clean_distinct_records(batch, make_aliases, color_aliases)
-        parts = min(cleaned.rdd.getNumPartitions(), MAX_BATCH_PARTITIONS)
-        cleaned = cleaned.coalesce(max(parts, 1))
-        with_id = cleaned.select(
-            (F.lit(batch_id).cast("long") * F.lit(1 << BATCH_SHIFT)
-             + F.monotonically_increasing_id()).alias("id"), "*")
+        row = F.monotonically_increasing_id()  # the partition, then 33 bits for the row
+        with_id = cleaned.withColumn("_row", row).select(
+            (F.lit(batch_id << BATCH_SHIFT) + F.shiftleft(F.shiftright("_row", 33), PARTITION_SHIFT)
+             + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))).alias("id"), *cleaned.columns)
         (with_id.write.mode("overwrite").partitionBy("year_of_stop")
          .parquet(f"{target}/batch_id={batch_id}"))
 
     writer = (distinct.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(writer, available_now, stream.sparkSession)
+    return _run(writer, available_now, stream.sparkSession, state_partitions)
 
 
 def read_violations(spark: SparkSession, target: str) -> DataFrame:
     """The streamed violations table, in the cleaned column order."""
-    return spark.read.parquet(target).select(*C.CLEANED_COLUMNS)
+    return catalog.read_violations(spark, target)
 
 
 def _day_agency_counts(stream: DataFrame, make_aliases: DataFrame,
@@ -138,7 +146,8 @@ def severity_from_counts(counts: DataFrame, k: int = 15) -> DataFrame:
 
 
 def _start_summary(stream: DataFrame, make_aliases: DataFrame, color_aliases: DataFrame,
-                   target: str, checkpoint: str, publish, available_now: bool) -> StreamingQuery:
+                   target: str, checkpoint: str, publish, available_now: bool,
+                   state_partitions: int | None) -> StreamingQuery:
     counts = _day_agency_counts(stream, make_aliases, color_aliases)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -146,22 +155,24 @@ def _start_summary(stream: DataFrame, make_aliases: DataFrame, color_aliases: Da
 
     writer = (counts.writeStream.foreachBatch(write_batch).outputMode("complete")
               .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now, stream.sparkSession)
+    return _run(writer, available_now, stream.sparkSession, state_partitions)
 
 
 def start_daily_summary(stream: DataFrame, make_aliases: DataFrame, color_aliases: DataFrame,
-                        target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                        target: str, checkpoint: str, available_now: bool = True,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Keeps the per-day summary at ``target`` current."""
     return _start_summary(stream, make_aliases, color_aliases, target, checkpoint,
-                          summary_from_counts, available_now)
+                          summary_from_counts, available_now, state_partitions)
 
 
 def start_severity_by_sub_agency(stream: DataFrame, make_aliases: DataFrame,
                                  color_aliases: DataFrame, target: str, checkpoint: str,
-                                 k: int = 15, available_now: bool = True) -> StreamingQuery:
+                                 k: int = 15, available_now: bool = True,
+                                 state_partitions: int | None = None) -> StreamingQuery:
     """Keeps the sub-agency severity table at ``target`` current."""
     return _start_summary(stream, make_aliases, color_aliases, target, checkpoint,
-                          lambda b: severity_from_counts(b, k), available_now)
+                          lambda b: severity_from_counts(b, k), available_now, state_partitions)
 
 
 def read_daily_summary(spark: SparkSession, target: str) -> DataFrame:
@@ -179,15 +190,15 @@ def export_files_stream(spark: SparkSession, landing: str, schema,
             .parquet(landing))
 
 
-def start_export_ingest(stream: DataFrame, target: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+def start_export_ingest(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Parses each newly arrived export file once into the raw records
     table at ``target`` (file name plus the 43 record columns)."""
     once = stream.dropDuplicates(["file_name"])
     records = parse_export_files(once)
     writer = (records.writeStream.format("parquet").option("path", target)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(writer, available_now, stream.sparkSession)
+    return _run(writer, available_now, stream.sparkSession, state_partitions)
 
 
 def read_raw_records(spark: SparkSession, target: str) -> DataFrame:

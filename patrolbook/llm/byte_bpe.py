@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries of the table of encoded chunks that each Python worker keeps.
-CACHED_CHUNKS = 800_000
+CACHED_CHUNKS = 500_000
 #: Each byte is shown as the character this far above it.
 SHIFT = 0x100
 
@@ -143,15 +143,15 @@ def _ranks_text(rank_file: str | None) -> str:
 def _mapped(df: DataFrame, columns: list[str], function: Callable[[], Callable[[list], list]]) -> DataFrame:
     """``doc_id`` and all but the first of ``columns``. The last of them is
     what the function that ``function`` gives in the task makes of the first,
-    a thousand rows at a time."""
+    250 rows at a time."""
     kept = [c for c in df.columns if c in columns[1:] or c == "doc_id"]
     kinds = pa.schema([("doc_id", pa.int64()), *((c, pa.binary()) for c in columns[1:])])
 
     def work(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = function()
         for part in parts:
-            for at in range(0, part.num_rows, 1000):
-                some = part.slice(at, 1000)
+            for at in range(0, part.num_rows, 250):
+                some = part.slice(at, 250)
                 made = pa.array(of(some.column(columns[0]).to_pylist()), pa.binary())
                 yield pa.RecordBatch.from_arrays([*(some.column(c) for c in kept), made], schema=kinds)
 

@@ -9,6 +9,7 @@ any DataFrame with the cleaned schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patrolbook.operators import approx as A
 from patrolbook.operators import cleaning as C
@@ -23,30 +24,41 @@ from patrolbook.sources import tables as T
 from patrolbook.sources.catalog import read_violations, write_violations
 
 
-# Cleaned records already prepared, per session and folder.
-_CLEANED: dict[tuple[int, str], DataFrame] = {}
+# Cleaned records already prepared, per application and folder, with the state
+# of the raw files that they were made from.
+_CLEANED: dict[tuple[str, str, bool], tuple[tuple, DataFrame]] = {}
+
+
+def _files_state(raw: DataFrame) -> tuple:
+    """Changes when the files behind ``raw`` do. Reads no column of theirs."""
+    return tuple(raw.select("_metadata").agg(
+        F.max("_metadata.file_modification_time"), F.max("_metadata.file_path"),
+        F.min("_metadata.file_path"), F.count(F.lit(1))).first())
 
 
 def cleaned(spark: SparkSession, folder: str, materialize: bool = True) -> DataFrame:
     """Cleaned records (no id) of the folder's raw stop records.
 
     Every query of a session starts from the same cleaned records, so they
-    are prepared once per session and folder: written as Parquet below the
+    are prepared once per application and folder, and again when the raw files
+    change: written as Parquet below the
     session's shared checkpoint folder (partitioned by stop year) and read
     back, which cuts the lineage and lets each query read only the columns
     and years it needs. Without a checkpoint folder (or with
     ``materialize=False``) the lazy cleaning plan is returned instead.
     """
-    key = (id(spark._jsparkSession), folder, materialize)
-    if key not in _CLEANED:
-        plan = clean_records(T.stop_records(spark, folder), T.make_aliases(spark, folder),
+    key = (spark.sparkContext.applicationId, folder, materialize)
+    raw = T.stop_records(spark, folder)
+    state = _files_state(raw)
+    if key not in _CLEANED or _CLEANED[key][0] != state:
+        plan = clean_records(raw, T.make_aliases(spark, folder),
                              T.color_aliases(spark, folder))
         if materialize and _has_checkpoint_dir(spark):
             path = scratch_path(spark, "cleaned")
             write_violations(plan, path)
             plan = read_violations(spark, path, with_id=False)
-        _CLEANED[key] = plan
-    return _CLEANED[key]
+        _CLEANED[key] = state, plan
+    return _CLEANED[key][1]
 
 
 def _has_checkpoint_dir(spark: SparkSession) -> bool:

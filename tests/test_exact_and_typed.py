@@ -54,3 +54,12 @@ def test_stops_are_counted_once(spark, odd):
     rates = Q.search_hit_rates(rows).collect()
     assert sum(r["stops"] for r in rates) == len(expected)
     assert all(r["hits"] <= r["searches"] <= r["stops"] for r in rates)
+
+
+def test_changed_input_gives_new_results(spark, sf0001, tmp_path):
+    for name in ("stop_records", "make_aliases", "color_aliases"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    before = analytics.total_count(spark, str(tmp_path)).first()[0]
+    one = spark.read.parquet(f"{sf0001}/stop_records.parquet").limit(1).withColumn("seqid", F.lit("made-up-stop"))
+    one.write.mode("append").parquet(f"{tmp_path}/stop_records.parquet")
+    assert analytics.total_count(spark, str(tmp_path)).first()[0] == before + 1

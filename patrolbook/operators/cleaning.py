@@ -174,8 +174,9 @@ def _derived_columns(date: Column, time: Column) -> dict[str, Column]:
 
 
 def clean_distinct_records(distinct: DataFrame, make_aliases: DataFrame,
-                           color_aliases: DataFrame) -> DataFrame:
-    """Clean already token-nulled, deduplicated records (no id column).
+                           color_aliases: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Clean already token-nulled, deduplicated records (no id column). The
+    columns named in ``keep`` are passed through.
 
     The columns are computed in stages (raw rules, then hour and calendar
     features, then the time-of-day bucket) so each parsed value is computed
@@ -183,14 +184,14 @@ def clean_distinct_records(distinct: DataFrame, make_aliases: DataFrame,
     """
     direct = _direct_columns()
     joined = with_aliases(distinct, make_aliases, color_aliases)
-    stage1 = joined.select([e.alias(c) for c, e in direct.items()])
+    stage1 = joined.select([e.alias(c) for c, e in direct.items()] + list(keep))
     date = F.col("date_of_stop")
     stage2 = stage1.select("*", W.stop_hour(F.col("time_of_stop")).alias("stop_hour"),
                            W.day_of_week(date).alias("day_of_week"),
                            W.month_of(date).alias("month"),
                            W.year_of(date).alias("year_of_stop"))
     stage3 = stage2.withColumn("time_of_day", W.time_of_day(F.col("stop_hour")))
-    return stage3.select([c for c in CLEANED_COLUMNS if c != "id"])
+    return stage3.select([c for c in CLEANED_COLUMNS if c != "id"] + list(keep))
 
 
 def clean_records(raw: DataFrame, make_aliases: DataFrame,

@@ -119,7 +119,10 @@ def expected_sql(name: str) -> str:
     query = query.strip()
     if query[:4].upper() == "WITH":
         # Continue the common table expression list of the cleaned records.
-        return cleaned_cte().rstrip() + ",\n" + query[4:].lstrip() + "\n"
+        rest, start = query[4:].lstrip(), cleaned_cte().rstrip()
+        if rest.startswith("RECURSIVE"):
+            rest, start = rest.removeprefix("RECURSIVE").lstrip(), start.replace("WITH", "WITH RECURSIVE", 1)
+        return start + ",\n" + rest + "\n"
     return cleaned_cte() + query + "\n"
 
 

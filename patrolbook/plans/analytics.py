@@ -15,6 +15,7 @@ from patrolbook.operators import approx as A
 from patrolbook.operators import cleaning as C
 from patrolbook.operators import filter_sets as FS
 from patrolbook.operators import geo as G
+from patrolbook.operators import patrol as PT
 from patrolbook.operators import profiling as P
 from patrolbook.operators import queries as Q
 from patrolbook.operators import reports as R
@@ -357,3 +358,24 @@ def stop_level_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
     return Q.search_hit_rates(cleaned(spark, folder))
+
+
+def accident_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return G.accident_clusters(cleaned(spark, folder))
+
+
+def dashboard_map(spark: SparkSession, folder: str) -> DataFrame:
+    return FS.dashboard_map(cleaned(spark, folder), T.filter_sets(spark, folder))
+
+
+def speeding_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    return PT.speeding_by_location(cleaned(spark, folder))
+
+
+def repeat_vehicle_stops(spark: SparkSession, folder: str) -> DataFrame:
+    return PT.repeat_vehicle_stops(cleaned(spark, folder))
+
+
+def patrol_unit_workload(spark: SparkSession, folder: str) -> DataFrame:
+    return PT.patrol_unit_workload(cleaned(spark, folder), T.patrol_shifts(spark, folder),
+                                   T.stop_units(spark, folder))

@@ -9,18 +9,23 @@ checkpoint folder (``spark.checkpoint.dir``), a new subfolder per run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import logging
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patrolbook.operators import cleaning as C
 from patrolbook.operators import filters as FL
 from patrolbook.operators.profiling import null_profile
 from patrolbook.schema import EXPLORER_COLUMNS
-from patrolbook.session import scratch_path
+from patrolbook.session import scratch_path, stable
 from patrolbook.sources import catalog, cleaned_csv, jdbc
 from patrolbook.sources import tables as T
-from patrolbook.sources.csv_exports import parse_export_files
+from patrolbook.sources.csv_exports import parse_export_files, read_csv_folder
+
 
+LOG = logging.getLogger(__name__)
 
 # Catalog database of the loaded table.
 DATABASE = "traffic"
@@ -40,15 +45,15 @@ def clean_job(raw: DataFrame, make_aliases: DataFrame, color_aliases: DataFrame,
     distinct = C.drop_exact_repeats(tokens, copies="_copies")
     seen = Observation()
     distinct = distinct.observe(seen, F.sum("_copies").alias("raw"), F.count(F.lit(1)).alias("kept"))
-    cleaned = C.with_row_id(C.clean_distinct_records(distinct.drop("_copies"),
-                                                     make_aliases, color_aliases))
-    catalog.write_violations(cleaned, target)
+    cleaned = C.clean_distinct_records(distinct.drop("_copies"), make_aliases, color_aliases)
+    catalog.write_violations(cleaned, target, with_id=True)
     stored = catalog.read_violations(raw.sparkSession, target)
     row = seen.get
-    return {"rows_read": int(row["raw"] or 0), "rows_kept": int(row["kept"]),
-            "duplicates_dropped": int((row["raw"] or 0) - row["kept"]),
-            "null_profile": [tuple(r) for r in null_profile(stored).collect()],
-            "table": stored}
+    report = {"rows_read": int(row["raw"] or 0), "rows_kept": int(row["kept"]),
+              "duplicates_dropped": int((row["raw"] or 0) - row["kept"]),
+              "null_profile": [tuple(r) for r in null_profile(stored).collect()]}
+    LOG.info("cleaned into %s: %s", target, report)
+    return {**report, "table": stored}
 
 
 def clean_stop_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +75,63 @@ def ingest_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     return report["table"].select(*[c for c in C.CLEANED_COLUMNS])
 
 
+def preprocess_csv_folder(spark: SparkSession, csv_path: str, make_aliases: DataFrame,
+                          color_aliases: DataFrame, target: str) -> dict:
+    """From a folder of raw CSV files to the cleaned dataset at ``target``,
+    which is replaced. Returns the report of ``clean_job``."""
+    return clean_job(read_csv_folder(spark, csv_path).drop("file_name"), make_aliases, color_aliases, target)
+
+
+def load_deliveries(raw: DataFrame, make_aliases: DataFrame, color_aliases: DataFrame,
+                    database: str, location: str | None = None) -> DataFrame:
+    """Loads the deliveries (source files) that the violations table doesn't
+    hold yet, in order of export, each with the records that no delivery before
+    it held. Returns one row per delivery loaded: what it brought.
+
+    All new deliveries are cleaned together. Each becomes a partition named
+    after it, so the table itself tells which ones are loaded, a failed run
+    leaves no part of one, and loading again adds nothing. ``raw`` still holds
+    the deliveries loaded before, since repeats are recognised by raw values.
+    """
+    spark = raw.sparkSession
+    name = catalog.create_table(spark, database, location=location)
+    loaded = catalog.loads_of(spark, name)
+    files = raw.groupBy("source_file").agg(F.min("exported_at").alias("exported_at")).collect()
+    # One entry per monthly file. Those loaded before come first.
+    files.sort(key=lambda r: (r["source_file"] not in loaded, r["exported_at"], r["source_file"]))
+    order = spark.createDataFrame([(r["source_file"], i) for i, r in enumerate(files)],
+                                  "source_file string, delivery int")
+    new = F.col("delivery") >= sum(r["source_file"] in loaded for r in files)
+    held = (C.null_record_tokens(raw, keep=["source_file"]).join(order, "source_file")
+            .groupBy(*C.RECORD_COLUMNS, "delivery").agg(F.count(F.lit(1)).alias("copies")))
+    held = stable(held)
+    first = stable(held.groupBy(*C.RECORD_COLUMNS).agg(F.min("delivery").alias("delivery")).where(new))
+    path = f"{catalog.database_location(spark, database)}/loads/{uuid.uuid4().hex}"
+    cleaned = C.clean_distinct_records(first, make_aliases, color_aliases, keep=["delivery"])
+    before = spark.table(name).count()
+    top = spark.table(name).agg(F.max("id")).first()[0]
+    rows = C.with_row_id(cleaned.hint("rebalance", "delivery"))
+    rows = rows.withColumn("id", F.col("id") + F.lit(0 if top is None else top + 1))
+    rows.sortWithinPartitions("delivery").write.partitionBy("delivery").parquet(path)
+    catalog.publish(spark, name, {r["source_file"]: f"{path}/delivery={i}" for i, r in enumerate(files)
+                                  if r["source_file"] not in loaded})
+    brought = held.where(new).groupBy("delivery").agg(F.sum("copies").alias("rows_read"), F.count(F.lit(1)).alias("records"))
+    added = first.groupBy("delivery").agg(F.count(F.lit(1)).alias("added"))
+    so_far = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, 0)
+    rows_added = F.coalesce("added", F.lit(0).cast("long"))
+    return brought.join(added, "delivery", "left").join(order, "delivery").select(
+        "source_file", "rows_read", (F.col("rows_read") - F.col("records")).alias("repeated"),
+        (F.col("records") - rows_added).alias("already_loaded"), rows_added.alias("rows_added"),
+        (F.sum(rows_added).over(so_far) + F.lit(before)).alias("table_rows"))
+
+
+def load_monthly_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads every delivery of the folder into a new violations table."""
+    run = scratch_path(spark, "deliveries")
+    return load_deliveries(T.stop_records(spark, folder), T.make_aliases(spark, folder),
+                           T.color_aliases(spark, folder), run.rsplit("/", 1)[1].replace("-", "_"), run)
+
+
 def load_violations_table(spark: SparkSession, folder: str) -> DataFrame:
     """Creates a catalog database and table (if missing), appends the
     cleaned records and verifies the load by row counts. Every run appends

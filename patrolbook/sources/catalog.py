@@ -1,37 +1,46 @@
 """The ``violations`` table: writing it, creating it in a catalog,
 appending to it and verifying a load.
 
-Appends go through Spark's file commit protocol: task output is staged and
-only published when the whole job commits, so a failed run adds nothing
-and a rerun after a failure adds each row exactly once.
+The catalog table has one partition per load. A load's files are written
+first, outside the table, and the partition that names them is added in one
+catalog step, so a run that fails at any point adds nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from patrolbook.operators.cleaning import with_row_id
 from patrolbook.schema import CLEANED_SCHEMA
 
 TABLE = "violations"
-
+# The partition column of the catalog table.
+LOAD = "load_id"
 
 # Upper bound on rows per output file, so files stay a manageable size.
 MAX_ROWS_PER_FILE = 5_000_000
 
 
-def write_violations(cleaned: DataFrame, path: str) -> None:
+def write_violations(cleaned: DataFrame, path: str, with_id: bool = False) -> None:
     """Writes the cleaned table as Parquet partitioned by stop year,
     replacing what is at ``path``.
 
-    There is no shuffle: each task sorts its rows by year and date and
-    writes one file per year it holds (never a whole year in one task), and
-    the date order gives Parquet statistics that prune date ranges.
+    Rows are brought together by year, so that not every task writes a file
+    for every year; Spark splits large years over several tasks. Within a file
+    they follow the date, and Parquet statistics prune date ranges. Ids, if
+    wanted, are given by the task that writes the rows, so they stay unique
+    when a lost task runs again.
     """
-    (cleaned.sortWithinPartitions("year_of_stop", "date_of_stop")
+    rows = cleaned.hint("rebalance", "year_of_stop")
+    if with_id:
+        rows = with_row_id(rows)
+    (rows.sortWithinPartitions("year_of_stop", "date_of_stop")
      .write.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
      .partitionBy("year_of_stop").parquet(path))
 
@@ -50,20 +59,36 @@ def _ddl_columns() -> str:
 
 def create_table(spark: SparkSession, database: str, table: str = TABLE,
                  location: str | None = None) -> str:
-    """Creates the database and the typed, year-partitioned table if they
+    """Creates the database and the typed table, partitioned by load, if they
     do not exist; returns the qualified table name."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     name = f"`{database}`.`{table}`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl_columns()}) "
-              f"USING parquet PARTITIONED BY (year_of_stop)")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl_columns()}, {LOAD} string) "
+              f"USING parquet PARTITIONED BY ({LOAD})")
     return name
 
 
-def append(cleaned: DataFrame, table: str) -> None:
-    """Appends the rows to the table, matching columns by name."""
-    target = cleaned.sparkSession.table(table).columns
-    cleaned.select(*target).write.mode("append").insertInto(table)
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def publish(spark: SparkSession, table: str, loads: dict[str, str]) -> None:
+    """Adds loads to the table: their names and the folders of their files."""
+    parts = [f"PARTITION ({LOAD}={_literal(name)}) LOCATION {_literal(path)}" for name, path in loads.items()]
+    if parts:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(parts)}")
+        spark.catalog.refreshTable(table)
+
+
+def loads_of(spark: SparkSession, table: str) -> set[str]:
+    """The names of the loads that the table holds, one per load."""
+    rows = spark.sql(f"SHOW PARTITIONS {table}").collect()
+    return {unquote(r[0].removeprefix(f"{LOAD}=")) for r in rows}
+
+
+def database_location(spark: SparkSession, database: str) -> str:
+    return spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
 
 @dataclass(frozen=True)
@@ -84,13 +109,15 @@ def load(spark: SparkSession, cleaned: DataFrame, database: str,
     source and target row counts. As with any append, running it twice
     adds the rows twice."""
     name = create_table(spark, database, table, location)
-    staged = cleaned.select(*[F.col(f.name).cast(f.dataType) for f in CLEANED_SCHEMA.fields])
     before = spark.table(name).count()
-    source = staged.count()
-    append(staged, name)
-    spark.catalog.refreshTable(name)
+    load_id = uuid.uuid4().hex
+    path = f"{database_location(spark, database)}/loads/{load_id}"
+    written = Observation()
+    (cleaned.select(*[F.col(f.name).cast(f.dataType) for f in CLEANED_SCHEMA.fields])
+     .observe(written, F.count(F.lit(1)).alias("n")).write.parquet(path))
+    publish(spark, name, {load_id: path})
     after = spark.table(name).count()
-    return LoadReport(source, before, after - before, after)
+    return LoadReport(written.get["n"], before, after - before, after)
 
 
 def report_frame(spark: SparkSession, report: LoadReport) -> DataFrame:

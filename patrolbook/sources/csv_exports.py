@@ -1,4 +1,5 @@
-"""Parsing CSV export files held as text, one file per row.
+"""Parsing CSV export files, held as text in a table (one file per row) or
+lying in a folder.
 
 Each export is a whole CSV document: comma separated, double-quote quoting
 with doubled quotes inside, quoted fields that may hold commas and line
@@ -25,19 +26,24 @@ A file is one cell, so one task parses it; files are spread over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolbook.functions.text import null_tokens, strip
 from patrolbook.schema import HEADER_ALIASES, RECORD_COLUMNS
 
-# One record: quoted fields (possessive, so long fields do not recurse) and
-# runs of characters that are neither quotes nor line breaks.
-RECORD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
-# One field and the comma before it; records get a leading comma, so every
+# One cell. Only a quote at its start opens a quoted cell, which runs to the
+# closing quote, or to the end of the text if there is none; any other quote is
+# plain text. Possessive quantifiers keep long cells from recursing.
+CELL = r'(?:"(?:[^"]++|"")*+(?:"[^,\r\n]*+|\z)|[^",\r\n][^,\r\n]*+)?+'
+# One record: cells up to a line break outside quotes. Empty lines are skipped.
+RECORD_PATTERN = rf"(?![\r\n]|\z){CELL}(?:,{CELL})*+"
+# One cell and the comma before it; records get a leading comma, so every
 # match is at least one character long (an empty match at the start would
 # make the matcher skip the next separator).
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+FIELD_PATTERN = f",({CELL})"
+# What a quoted cell holds between its quotes, and text after the closing one.
+QUOTED_PATTERN = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 
 
 def _normalise_header(name: Column) -> Column:
@@ -55,9 +61,8 @@ def split_fields(record: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
-        quoted = f.startswith('"')
-        inner = F.regexp_replace(F.substring(f, 2, 2147483647), '"$', "")
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+        inner = F.replace(F.regexp_extract(f, QUOTED_PATTERN, 1), F.lit('""'), F.lit('"'))
+        return F.when(f.startswith('"'), F.concat(inner, F.regexp_extract(f, QUOTED_PATTERN, 2))).otherwise(f)
 
     return F.transform(raw, unquote)
 
@@ -68,11 +73,22 @@ def _pick(column: str) -> Column:
     return F.when(pos > 0, F.try_element_at("_f", pos)).alias(column)
 
 
-def parse_export_files(files: DataFrame, content: str = "content",
-                       name: str = "file_name") -> DataFrame:
+def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The records of every CSV file in the folder ``path``, with the file's
+    path as ``file_name``. A record with more cells than its header fails the
+    job. A file is read as a whole by one task, as line breaks inside quotes
+    rule out cutting it."""
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
+    return parse_export_files(files, fail_on_extra_cells=True)
+
+
+def parse_export_files(files: DataFrame, content: str = "content", name: str = "file_name",
+                       fail_on_extra_cells: bool = False) -> DataFrame:
     """One row per data record of every file: ``file_name`` and the 43
     record columns as text (null when empty, a missing token, or absent
-    from the file). Repeated lines are kept; unknown columns are dropped."""
+    from the file or the record). Repeated lines are kept; unknown columns are
+    dropped, and so are cells beyond the header unless they shall fail the job."""
     text = F.regexp_replace(F.col(content), "^\ufeff", "")
     records = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
     per_file = files.select(F.col(name).alias("file_name"), records.alias("_records"))
@@ -86,6 +102,10 @@ def parse_export_files(files: DataFrame, content: str = "content",
         ~dupes, F.concat(F.lit("two header names normalise alike in "), F.col("file_name"))).isNull())
     lines = checked.select("file_name", "_header", F.explode("_lines").alias("_line"))
     fields = lines.select("file_name", "_header", split_fields(F.col("_line")).alias("_f"))
+    if fail_on_extra_cells:
+        fields = fields.where(F.assert_true(
+            F.size("_f") <= F.size("_header"),
+            F.concat(F.lit("a record has more cells than the header in "), F.col("file_name"))).isNull())
     cells = fields.select(
         "file_name",
         *[_pick(c) for c in RECORD_COLUMNS])

@@ -9,6 +9,8 @@ EXPORT_FILES = "export_files"
 FILTER_SETS = "filter_sets"
 MAKE_ALIASES = "make_aliases"
 COLOR_ALIASES = "color_aliases"
+PATROL_SHIFTS = "patrol_shifts"
+STOP_UNITS = "stop_units"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +36,11 @@ def filter_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, EXPORT_FILES)
+
+
+def patrol_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, PATROL_SHIFTS)
+
+
+def stop_units(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, STOP_UNITS)

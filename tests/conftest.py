@@ -11,7 +11,8 @@ import pytest
 
 from patrolbook.session import build_session
 
-TABLES = ["stop_records", "make_aliases", "color_aliases", "filter_sets", "export_files"]
+TABLES = ["stop_records", "make_aliases", "color_aliases", "filter_sets", "export_files",
+          "patrol_shifts", "stop_units"]
 
 
 def data_root() -> str:

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from patrolbook.schema import HEADER_ALIASES, MISSING_TOKENS, RECORD_COLUMNS
-from patrolbook.sources.csv_exports import parse_export_files
+from patrolbook.sources.csv_exports import parse_export_files, read_csv_folder
 from tests.compare import assert_same_multiset
 from tests.conftest import data_root
 
@@ -74,3 +74,25 @@ def test_duplicate_headers_fail(spark):
     df = spark.createDataFrame([("bad.csv", "Make,MAKE\nA,B\n")], "file_name string, content string")
     with pytest.raises(Exception, match="normalise alike"):
         parse_export_files(df).collect()
+
+
+# Made-up lines for the test: quotes that don't open a cell, text after a
+# closing quote, a short record, a lone carriage return and an open quote.
+STRAY = ('seqid,make,model,color\n1,5" pipe,x"y"z,"a""b"c"d\n\n2,"p,q",\r3,,"",""""\n'
+         '4,"line\n""two"" ",m,"never closed, to\nthe end')
+
+
+def test_stray_quotes_are_plain_text(spark):
+    df = spark.createDataFrame([("f.csv", STRAY)], "file_name string, content string")
+    assert_same_multiset([tuple(r) for r in parse_export_files(df).collect()],
+                         brute_force([("f.csv", STRAY)]), "stray quotes")
+
+
+def test_folder_is_read_by_path(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("SeqID,Make\r\ns1,AUDI\r\n", encoding="utf-8-sig", newline="")
+    (tmp_path / "two.csv").write_text("make , seqid,other\nFORD,s2,x\n", encoding="utf-8")
+    got = {(r["seqid"], r["make"]) for r in read_csv_folder(spark, str(tmp_path)).collect()}
+    assert got == {("s1", "AUDI"), ("s2", "FORD")}
+    (tmp_path / "two.csv").write_text("make,seqid\nFORD,s2,x\n", encoding="utf-8")
+    with pytest.raises(Exception, match="more cells"):
+        read_csv_folder(spark, str(tmp_path)).count()

@@ -128,3 +128,28 @@ def test_date_filter_drops_undated_rows(spark, sf0001):
     lo, hi = FL.date_bounds(df).first()
     kept = FL.filter_dates(df, lo, hi).count()
     assert kept == df.where(F.col("date_of_stop").isNotNull()).count()
+
+
+def test_deliveries_are_loaded_once_and_in_order(spark, odd, tmp_path):
+    raw = T.stop_records(spark, odd)
+    aliases = T.make_aliases(spark, odd), T.color_aliases(spark, odd)
+    files = sorted(map(tuple, raw.groupBy("source_file").agg(F.min("exported_at")).collect()), key=lambda r: (r[1], r[0]))
+    seen, expected, total = set(), [], 0
+    rows = {}
+    for r in C.null_record_tokens(raw, keep=["source_file"]).collect():
+        rows.setdefault(r["source_file"], []).append(tuple(r[c] for c in C.RECORD_COLUMNS))
+    for name, _ in files:
+        distinct = set(rows[name])
+        total += len(distinct - seen)
+        expected.append((name, len(rows[name]), len(rows[name]) - len(distinct), len(distinct & seen), len(distinct - seen), total))
+        seen |= distinct
+    # The first half arrives, then everything.
+    early = [name for name, _ in files[: len(files) // 2]]
+    got = []
+    for part in (raw.where(F.col("source_file").isin(early)), raw, raw):
+        got.append(spark_rows(jobs.load_deliveries(part, *aliases, "deliveries_test", str(tmp_path / "db"))))
+    assert sorted(got[0] + got[1]) == sorted(expected) and got[2] == []
+    table = spark.table("deliveries_test.violations")
+    assert table.select("id").distinct().count() == table.count()
+    assert_same_multiset(spark_rows(table.drop("id", catalog.LOAD)), spark_rows(C.clean_records(raw, *aliases)), "table")
+    spark.sql("DROP DATABASE deliveries_test CASCADE")

@@ -40,7 +40,11 @@ def top_values(df: DataFrame, columns: dict[str, int] | None = None) -> DataFram
     """Most frequent non-null values of several columns, ranked 1..k each,
     ties by value; one aggregation over all columns."""
     columns = columns or TOP_VALUE_COLUMNS
-    counts = value_counts(df, list(columns))
+    return top_counted(value_counts(df, list(columns)), columns)
+
+
+def top_counted(counts: DataFrame, columns: dict[str, int]) -> DataFrame:
+    """``top_values`` from the counts of the columns' values."""
     ranked = ranked_within(counts, ["column_name"], "total", "value",
                            max(columns.values()))
     limit = F.create_map(*[x for c, k in columns.items() for x in (F.lit(c), F.lit(k))])
@@ -57,7 +61,11 @@ def share_of_top(df: DataFrame, columns: dict[str, int | None] | None = None) ->
     """Pie shares among the values shown: each column's top-k values, with
     each value's share of the shown total, to one decimal."""
     columns = columns or PIE_COLUMNS
-    counts = value_counts(df, list(columns))
+    return shares_counted(value_counts(df, list(columns)), columns)
+
+
+def shares_counted(counts: DataFrame, columns: dict[str, int | None]) -> DataFrame:
+    """``share_of_top`` from the counts of the columns' values."""
     w = Window.partitionBy("column_name").orderBy(F.col("total").desc(), F.col("value"))
     ranked = counts.withColumn("rank", F.row_number().over(w))
     limit = F.create_map(*[x for c, k in columns.items()
@@ -72,17 +80,19 @@ def top_crosstab(df: DataFrame, row: str = "race", col: str = "violation_type",
     """Zero-filled long-form matrix of the top ``k_row`` values of ``row``
     by the top ``k_col`` values of ``col``.
 
-    Both lists are ranked over all rows first; rows outside either list are
-    dropped with broadcast semi joins (each list has at most k rows); the
-    grid is spanned by the labels that remain, exploded from two small
-    collected sets.
+    The pairs are counted in one pass; both lists are ranked by all rows, and
+    the grid is spanned by the labels that the pairs of listed values hold.
     """
-    top_rows = top_k(count_by(df, [row], drop_null_keys=True), "total", [row], k_row).select(row)
-    top_cols = top_k(count_by(df, [col], drop_null_keys=True), "total", [col], k_col).select(col)
-    kept = (df.select(row, col)
-            .join(F.broadcast(top_rows), row, "left_semi")
-            .join(F.broadcast(top_cols), col, "left_semi"))
-    counts = kept.groupBy(row, col).agg(n_rows().alias("total"))
+    return crosstab_counted(count_by(df, [row, col]), row, col, k_row, k_col)
+
+
+def crosstab_counted(pairs: DataFrame, row: str, col: str, k_row: int, k_col: int) -> DataFrame:
+    """``top_crosstab`` from the counts of all pairs, null values included."""
+    def top(c: str, k: int) -> DataFrame:
+        sums = pairs.where(F.col(c).isNotNull()).groupBy(c).agg(F.sum("total").alias("total"))
+        return F.broadcast(top_k(sums, "total", [c], k).select(c))
+
+    counts = pairs.join(top(row, k_row), row, "left_semi").join(top(col, k_col), col, "left_semi")
     grid = (counts.agg(F.collect_set(row).alias("_rows"), F.collect_set(col).alias("_cols"))
             .select(F.explode("_rows").alias(row), "_cols")
             .select(row, F.explode("_cols").alias(col)))
@@ -96,7 +106,12 @@ def weekday_profile(df: DataFrame) -> DataFrame:
     A pivot over the fixed weekday list gives one row of seven counts, and
     ``stack`` turns it back into seven rows; no join is needed.
     """
-    wide = df.groupBy().pivot("day_of_week", WEEKDAYS).agg(n_rows())
+    return weekdays_counted(count_by(df, ["day_of_week"]))
+
+
+def weekdays_counted(counts: DataFrame) -> DataFrame:
+    """``weekday_profile`` from the counts per weekday."""
+    wide = counts.groupBy().pivot("day_of_week", WEEKDAYS).agg(F.sum("total"))
     stacked = wide.select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("_pos"), F.lit(d).alias("day_of_week"),
                  F.coalesce(F.col(d), F.lit(0)).cast("long").alias("total"))
@@ -105,20 +120,23 @@ def weekday_profile(df: DataFrame) -> DataFrame:
 
 
 def month_profile(df: DataFrame) -> DataFrame:
+    return months_counted(Q.stops_by_month(df))
+
+
+def months_counted(counts: DataFrame) -> DataFrame:
+    """``month_profile`` from the counts per month."""
     labels = F.array(*[F.lit(m) for m in MONTH_LABELS])
-    return (Q.stops_by_month(df)
-            .select("month", F.element_at(labels, F.col("month").cast("int")).alias("month_name"),
+    return (counts.select("month", F.element_at(labels, F.col("month").cast("int")).alias("month_name"),
                     "total"))
 
 
-def _years_row(df: DataFrame) -> DataFrame:
+def _years_row(counts: DataFrame) -> DataFrame:
     """One row: lowest and highest model year and the count per year.
 
     Cleaning bounds model years to a fixed range, so the per-year list has
     a few dozen entries whatever the size of the data.
     """
-    per_year = count_by(df, ["vehicle_year"], "n", drop_null_keys=True)
-    return (per_year.agg(F.min("vehicle_year").alias("lo0"), F.max("vehicle_year").alias("hi0"),
+    return (counts.withColumnRenamed("total", "n").agg(F.min("vehicle_year").alias("lo0"), F.max("vehicle_year").alias("hi0"),
                          F.collect_list(F.struct(F.col("vehicle_year").alias("y"), "n")).alias("ys"))
             .where(F.col("lo0").isNotNull()))
 
@@ -130,7 +148,12 @@ def vehicle_year_histogram(df: DataFrame, bins: int = 40) -> DataFrame:
     maximum; all ``bins`` bins are returned, empty ones with 0. A constant
     column uses value +- 0.5.
     """
-    row = _years_row(df)
+    return histogram_counted(count_by(df, ["vehicle_year"], drop_null_keys=True), bins)
+
+
+def histogram_counted(counts: DataFrame, bins: int = 40) -> DataFrame:
+    """``vehicle_year_histogram`` from the counts per model year."""
+    row = _years_row(counts)
     same = F.col("lo0") == F.col("hi0")
     b = row.select(
         F.when(same, F.col("lo0") - 0.5).otherwise(F.col("lo0").cast("double")).alias("lo"),
@@ -165,8 +188,13 @@ ROUND_WIDTHS = [m * 10 ** e for e in range(10) for m in (1, 2, 5)]
 
 def vehicle_year_histogram_round(df: DataFrame, max_bins: int = 40) -> DataFrame:
     """Model-year histogram with the smallest round width (1, 2 or 5 x 10^n)
-    that needs at most ``max_bins`` bins; empty bins are absent."""
-    row = _years_row(df)
+bins; empty bins are absent."""
+    return round_histogram_counted(count_by(df, ["vehicle_year"], drop_null_keys=True), max_bins)
+
+
+def round_histogram_counted(counts: DataFrame, max_bins: int = 40) -> DataFrame:
+    """``vehicle_year_histogram_round`` from the counts per model year."""
+    row = _years_row(counts)
     widths = F.array(*[F.lit(w) for w in ROUND_WIDTHS])
 
     def fits(w):
@@ -183,7 +211,11 @@ def vehicle_year_histogram_round(df: DataFrame, max_bins: int = 40) -> DataFrame
 
 def severity_indicators(df: DataFrame) -> DataFrame:
     """True counts of the seven severity flags, largest first."""
-    wide = df.agg(*[count_true(c).alias(c) for c in SEVERITY_FLAGS])
+    return indicators_counted(df.agg(*[count_true(c).alias(c) for c in SEVERITY_FLAGS]))
+
+
+def indicators_counted(wide: DataFrame) -> DataFrame:
+    """``severity_indicators`` from its one row of counts."""
     return (wide.unpivot([], SEVERITY_FLAGS, "indicator", "total")
             .select("indicator", F.col("total").cast("long").alias("total"))
             .orderBy(F.col("total").desc(), F.col("indicator")))
@@ -198,8 +230,12 @@ SUMMARY_FLAGS = [("accident", "accidents", "accident_pct"),
 
 def summary_rates(df: DataFrame) -> DataFrame:
     """Total rows and, for five flags, the true count and its share."""
-    agg = df.agg(n_rows().alias("total_records"),
-                 *[count_true(c).alias(name) for c, name, _ in SUMMARY_FLAGS])
+    return rates_counted(df.agg(n_rows().alias("total_records"),
+                                *[count_true(c).alias(name) for c, name, _ in SUMMARY_FLAGS]))
+
+
+def rates_counted(agg: DataFrame) -> DataFrame:
+    """``summary_rates`` from its one row of counts."""
     out = [F.col("total_records")]
     for _, name, pct_name in SUMMARY_FLAGS:
         out += [F.col(name).cast("long").alias(name),
@@ -222,6 +258,12 @@ def summary_modes(df: DataFrame) -> DataFrame:
                         list(MODE_COLUMNS))
     counts = (cells.where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(n_rows().alias("n")))
+    return modes_counted(counts)
+
+
+def modes_counted(counts: DataFrame) -> DataFrame:
+    """``summary_modes`` from the counts ``n`` of the columns' known values;
+    hours have two digits."""
     modes = counts.groupBy("column_name").agg(mode_of("value").alias("mode"))
     wide = modes.groupBy().pivot("column_name", list(MODE_COLUMNS)).agg(F.first("mode"))
     return wide.select(

@@ -11,10 +11,11 @@ from patrolbook.operators import approx as A
 from patrolbook.operators import filter_sets as FS
 from patrolbook.operators import geo as G
 from patrolbook.operators import queries as Q
+from patrolbook.operators import reports as R
 from patrolbook.plans import analytics, report
 from patrolbook.operators import filters as FL
 from patrolbook.sources import tables as T
-from tests.compare import normalise, spark_rows
+from tests.compare import assert_same_multiset, normalise, spark_rows
 
 
 def _points(df):
@@ -101,3 +102,22 @@ def test_report_and_dashboard_tables(spark, sf0001):
     assert dash["weekday_profile"].count() == 7
     long = report.as_long_form(tables)
     assert long.select("table_name").distinct().count() <= 19
+
+
+def test_report_charts_equal_the_single_queries(spark, odd):
+    df = analytics.cleaned(spark, odd)
+    tables = report.eda_report(df)
+    for name, expected in {
+        "summary_rates": R.summary_rates(df), "summary_modes": R.summary_modes(df),
+        "top_descriptions": R.top_descriptions(df), "top_locations": Q.top_locations(df),
+        "top_makes": R.top_values(df, {"make": 30}), "gender_pie": R.share_of_top(df, {"gender": None}),
+        "race_by_violation_type": R.top_crosstab(df), "stops_by_hour": Q.stops_by_hour(df),
+        "weekday_profile": R.weekday_profile(df), "month_profile": R.month_profile(df),
+        "stops_by_time_of_day": Q.stops_by_time_of_day(df), "severity_indicators": R.severity_indicators(df),
+        "vehicle_year_histogram": R.vehicle_year_histogram(df),
+        "contribution_breakdown": R.contribution_breakdown(df),
+    }.items():
+        assert tables[name].dtypes == expected.dtypes, name
+        assert spark_rows(tables[name]) == spark_rows(expected) or name in (
+            "top_makes", "gender_pie", "race_by_violation_type", "contribution_breakdown"), name
+        assert_same_multiset(spark_rows(tables[name]), spark_rows(expected), name)

@@ -2,13 +2,15 @@
 
 A line that stands on a large share of a site's pages is navigation, a notice
 or an advertisement, whatever it says. For each site, the number of pages that
-hold a line is divided by the number of its pages; lines above the ratio go.
+hold a line is divided by the number of its pages; lines above the ratio go,
+however much of a page they are. Only lines of pages that are copies of each
+other stay, since near-duplicate removal handles those: most pages that hold
+the line have all their lines in common, and the others alone are too few.
 
 Defined results: pages without a site count as one site. Lines are compared
 without the white space around them; blank lines always stay. Null texts stay
 null. Repeated rows count as pages of their own. An empty table gives an empty
-result. A page that would lose more than half of its characters keeps all of
-them: it is a copy of other pages, which near-duplicate removal handles.
+result.
 """
 
 from __future__ import annotations
@@ -39,9 +41,14 @@ def boilerplate_lines(pages: DataFrame, max_share: float = MAX_SHARE, min_pages:
     per page divided by ``max_share``.
     """
     total = pages.groupBy("site").agg(F.count("*").alias("n_pages"))
-    lines = pages.select("site", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _digest))).alias("digest"))
-    counts = lines.where(F.col("digest") != _digest(F.lit(""))).groupBy("site", "digest").agg(F.count("*").alias("n"))
-    return (counts.where(F.col("n") >= min_pages).join(total, "site").where(F.col("n") > max_share * F.col("n_pages"))
+    cut = pages.select("site", F.transform(F.split("text", "\n"), _digest).alias("digests"))
+    lines = cut.select("site", F.xxhash64("digests").alias("page"), F.explode(F.array_distinct("digests")).alias("digest"))
+    counts = (lines.where(F.col("digest") != _digest(F.lit(""))).groupBy("site", "digest", "page").agg(F.count("*").alias("n"))
+              .groupBy("site", "digest").agg(F.sum("n").alias("n"), F.max("n").alias("copies")))
+    many = lambda n: (n >= min_pages) & (n > max_share * F.col("n_pages"))
+    mostly_copies = 2 * F.col("copies") > F.col("n")
+    return (counts.where(F.col("n") >= min_pages).join(total, "site")
+            .where(many(F.col("n")) & (~mostly_copies | many(F.col("n") - F.col("copies"))))
             .groupBy("site").agg(F.collect_list("digest").alias("digests")))
 
 
@@ -59,6 +66,5 @@ def drop_boilerplate(docs: DataFrame, site: Column | None = None, max_share: flo
     rows = docs.select(F.struct("*").alias("row"), of.alias("site")).join(found, "site", "left")
     text = F.col("row.text")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("digests", _digest(x))), "\n")
-    rows = rows.select("row", F.when(F.col("digests").isNull(), text).otherwise(kept).alias("kept"))
-    new = F.when(2 * F.length("kept") >= F.length(text), F.col("kept")).otherwise(text)
+    new = F.when(F.col("digests").isNull(), text).otherwise(kept)
     return rows.select(*(new.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

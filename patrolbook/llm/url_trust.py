@@ -4,7 +4,9 @@ A rule allows or blocks a host, with its subdomains, below a path. Where no
 rule fits, the link graph decides: trust spreads from hosts whose pages the
 rules allow along their links (personalised PageRank), distrust spreads from
 hosts whose pages they block to those that link there, and a host is blocked
-when its distrust exceeds its trust by a threshold.
+when its distrust exceeds its trust by a threshold. A host takes on the mean
+distrust of the hosts it links to, so it doesn't matter how many others link
+there too; rarely linked hosts weigh more than those that everyone links to.
 
 Defined results: a null URL, or one without ``://``, has an empty host and an
 empty path and is allowed. Hosts without links keep what their own pages
@@ -54,10 +56,14 @@ def host_scores(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, ro
     ``seeds`` has ``host``, ``trust`` and ``distrust`` between 0 and 1;
     ``links`` has distinct pairs ``a``, ``b`` of hosts of which a links to b.
     A score is the host's own seed and what neighbours pass on, so a host
-    without neighbours keeps its seed.
+    without neighbours keeps its seed. Trust is divided among the hosts that a
+    host links to. Distrust is averaged over them, each weighted by one over the
+    number of hosts that link to it.
     """
     along = links.join(links.groupBy("a").agg(F.count("*").alias("n")), "a").select(F.lit("trust").alias("kind"), F.col("a").alias("host"), F.col("b").alias("to"), "n")
-    against = links.join(links.groupBy("b").agg(F.count("*").alias("n")), "b").select(F.lit("distrust"), "b", "a", "n")
+    linked = links.join(links.groupBy("b").agg(F.count("*").alias("n")), "b")
+    weights = linked.groupBy("a").agg(F.sum(1 / F.col("n")).alias("weights"))
+    against = linked.join(weights, "a").select(F.lit("distrust"), "b", "a", F.col("n") * F.col("weights"))
     edges = stable(along.union(against))
     own = stable(seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score")).where("score > 0"))
     scores = own

@@ -22,6 +22,7 @@ from patrolbook.llm import (
     toxicity,
     url_trust,
 )
+from patrolbook.session import stable
 
 #: Hosts and paths below them, allowed or blocked.
 URL_RULES = [
@@ -38,8 +39,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Passages that repeat an earlier document: what to cut, and which document keeps it."""
-    return passages.repeated_passages(_table(spark, folder, "documents"))
+    """Every document's digest without the passages that repeat an earlier one, beside
+    each span that was cut and the document that keeps it; one row without a span
+    where nothing was cut."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    spans = stable(passages.repeated_passages(docs))
+    kept = passages.without_passages(docs, spans).select("doc_id", "text_hash", F.sha2("text", 256).alias("kept_sha256"))
+    return kept.join(spans, ["doc_id", "text_hash"], "left").select(*spans.columns, "kept_sha256")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

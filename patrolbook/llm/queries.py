@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolbook.llm import (
+    bin_completion,
     byte_bpe,
     embedding_links,
+    hard_negatives as mining,
     packing,
     passages,
     personal_data,
@@ -21,6 +23,7 @@ from patrolbook.llm import (
     site_lines,
     toxicity,
     url_trust,
+    word_runs,
 )
 from patrolbook.session import stable
 
@@ -106,3 +109,26 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     coded = byte_bpe.decode(byte_bpe.encode(_table(spark, folder, "documents")))
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def hard_negatives(vectors: DataFrame, is_anchor: Column) -> DataFrame:
+    """The hard negatives of each anchor and positive in ``vectors``."""
+    return mining.mine(vectors, is_anchor)
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and digests of all
+    runs and of the text without their repeats."""
+    found = word_runs.collapse_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.less")).alias("length"), "longest.period",
+        F.floor(-1000 * F.col("longest.less") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def fewest_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in as few sequences as possible."""
+    packed = bin_completion.pack(_table(spark, folder, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

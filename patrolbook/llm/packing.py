@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,12 +26,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patrolbook.llm.chunk_ids import ChunkEncoder, text_slices
+
 CAPACITY = 2048
 END_OF_TEXT = 1
 #: Of the class size: a piece this close to it isn't cut any further.
 SLACK = 1 / 64
-#: Entries of the table of encoded words that each Python worker keeps.
-CACHED_WORDS = 800_000
 #: Bits of a sequence id that count the sequences of one task.
 SEQUENCE_BITS = 33
 
@@ -55,82 +56,6 @@ def cut_lengths(n: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
     return pieces
 
 
-class WordEncoder:
-    """Ids of whole texts, as little-endian unsigned 32-bit integers.
-
-    The tokenizer never joins characters across a space, so each
-    space-separated chunk is encoded once and then looked up.
-    """
-
-    _kept: dict[int, WordEncoder] = {}
-
-    def __init__(self, definition: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.zero = self.tokenizer.encode("0", add_special_tokens=False).ids
-        self.known: dict[str, bytes] = {"": b""}
-
-    @classmethod
-    def shared(cls, definition: str) -> WordEncoder:
-        """One encoder for all tasks of a Python worker."""
-        key = hash(definition)
-        if key not in cls._kept:
-            cls._kept[key] = cls(definition)
-        return cls._kept[key]
-
-    def _encode(self, chunks: list[str]) -> None:
-        """Encode ``chunks``, most of them together: a digit is always a token
-        of its own, so "0" separates chunks that hold none."""
-        plain = [c for c in chunks if "0" not in c]
-        ids = np.array(self.tokenizer.encode_batch_fast(["0".join(plain)], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(ids == self.zero[0])
-        if plain and len(self.zero) == 1 and len(ends) == len(plain) - 1:
-            raw, at = ids.tobytes(), 0
-            for chunk, end in zip(plain, [*(4 * ends).tolist(), len(raw)], strict=True):
-                self.known[chunk] = raw[at:end]
-                at = end + 4
-        if rest := [c for c in chunks if c not in self.known]:
-            for chunk, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-                self.known[chunk] = np.array(e.ids, "<u4").tobytes()
-
-    def _learn(self, chunks: set[str]) -> None:
-        """Add ``chunks``. Punctuation after a letter or digit starts a token of
-        its own, and case is ignored, so most chunks are known words already."""
-        if len(self.known) + 2 * len(chunks) > CACHED_WORDS:
-            self.known = {"": b""}
-        parts = {}
-        for chunk in chunks:
-            word = chunk.rstrip(".,;:!?")
-            if not word[-1:].isalnum():
-                word = chunk
-            parts[chunk] = word.lower() if word.isascii() else word, chunk[len(word):]
-        new = {x for pair in parts.values() for x in pair if x not in self.known}
-        if new:
-            self._encode(list(new))
-        for chunk, (word, tail) in parts.items():
-            self.known[chunk] = self.known[word] + self.known[tail]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        found: list[bytes | None] = []
-        for chunks in split:
-            try:
-                found.append(b"".join(map(self.known.__getitem__, chunks)))
-            except KeyError:
-                found.append(None)
-        late = [i for i, x in enumerate(found) if x is None]
-        new = {c for i in late for c in split[i] if c not in self.known}
-        self._learn(new)
-        for i in late:
-            if not all(c in self.known for c in split[i]):  # the table was emptied on the way
-                self._learn(set(split[i]))
-            found[i] = b"".join(map(self.known.__getitem__, split[i]))
-        return found
-
-
 class Sequences:
     """The sequences that one task fills."""
 
@@ -193,14 +118,13 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAP
         return pa.RecordBatch.from_arrays([pa.array(c, kinds.field(i).type) for i, c in enumerate(zip(*rows, strict=True))], schema=kinds)
 
     def work(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder.shared(definition)
+        encoder = ChunkEncoder.shared(definition)
         sequences = Sequences(TaskContext.get().partitionId(), capacity)
         rows: list[tuple] = []
-        for part in parts:
-            for at in range(0, part.num_rows, 500):
-                some = part.slice(at, 500)
-                for doc_id, ids in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist()), strict=True):
-                    rows.extend(sequences.add(doc_id, ids + end))
+        for part in chain.from_iterable(text_slices(p, "text") for p in parts):
+            ids, starts = encoder.encode(part.column("text"))
+            for doc_id, a, b in zip(part.column("doc_id").to_pylist(), starts.tolist(), starts[1:].tolist(), strict=False):
+                rows.extend(sequences.add(doc_id, ids[a:b].tobytes() + end))
                 if len(rows) >= 2000:
                     yield batches(rows)
                     rows = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import os
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -96,3 +97,27 @@ def test_folder_is_read_by_path(spark, tmp_path):
     (tmp_path / "two.csv").write_text("make,seqid\nFORD,s2,x\n", encoding="utf-8")
     with pytest.raises(Exception, match="more cells"):
         read_csv_folder(spark, str(tmp_path)).count()
+
+
+# Made-up cells for the test: quotes, separators and line breaks in every place.
+PIECES = ['"', '""', ",", "\n", "\r\n", "\r", "a", "b c", '"x,y"', '"two\nlines"', "\n\n", '"q ""r"" s"', " "]
+
+
+@pytest.mark.parametrize("range_bytes", ["40", "700", "128m"])
+def test_large_files_are_cut_into_ranges(spark, tmp_path, range_bytes):
+    rng = random.Random(range_bytes)
+    header = ",".join(RECORD_COLUMNS)
+    texts = [f"{header}\n" + "".join(rng.choice(PIECES) for _ in range(rng.randrange(150))) for _ in range(25)]
+    texts += ["\n\r\nseqid,make\n" + 's,"line\n' * 60 + '",x' + "\nt,u" * 30, "﻿seqid,make", "", '"seqid","ma\nke"\n1,2']
+    for i, text in enumerate(texts):
+        (tmp_path / f"{i}.csv").write_text(text, encoding="utf-8", newline="")
+    # The final line break belongs to no record; a cell that is still open there would hold it.
+    files = spark.createDataFrame([(f"{i}.csv", re.sub(r"\n\Z", "", t)) for i, t in enumerate(texts)], "file_name string, content string")
+    want = parse_export_files(files)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", range_bytes)
+    try:
+        got = read_csv_folder(spark, str(tmp_path))
+        rows = [(os.path.basename(r[0]), *r[1:]) for r in got.collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same_multiset(rows, [tuple(r) for r in want.collect()], "ranges")

@@ -30,11 +30,11 @@ from patrolbook.sources.catalog import read_violations, write_violations
 _CLEANED: dict[tuple[str, str, bool], tuple[tuple, DataFrame]] = {}
 
 
-def _files_state(raw: DataFrame) -> tuple:
-    """Changes when the files behind ``raw`` do. Reads no column of theirs."""
-    return tuple(raw.select("_metadata").agg(
-        F.max("_metadata.file_modification_time"), F.max("_metadata.file_path"),
-        F.min("_metadata.file_path"), F.count(F.lit(1))).first())
+def _files_state(spark: SparkSession, folder: str) -> tuple:
+    """Changes when the files of the raw records do. Lists the files and reads
+    none of them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(T.path_of(folder, T.STOP_RECORDS))
+    return tuple(files.agg(F.count(F.lit(1)), F.max("modificationTime"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first())
 
 
 def cleaned(spark: SparkSession, folder: str, materialize: bool = True) -> DataFrame:
@@ -49,10 +49,9 @@ def cleaned(spark: SparkSession, folder: str, materialize: bool = True) -> DataF
     ``materialize=False``) the lazy cleaning plan is returned instead.
     """
     key = (spark.sparkContext.applicationId, folder, materialize)
-    raw = T.stop_records(spark, folder)
-    state = _files_state(raw)
+    state = _files_state(spark, folder)
     if key not in _CLEANED or _CLEANED[key][0] != state:
-        plan = clean_records(raw, T.make_aliases(spark, folder),
+        plan = clean_records(T.stop_records(spark, folder), T.make_aliases(spark, folder),
                              T.color_aliases(spark, folder))
         if materialize and _has_checkpoint_dir(spark):
             path = scratch_path(spark, "cleaned")

@@ -35,13 +35,14 @@ def write_violations(cleaned: DataFrame, path: str, with_id: bool = False) -> No
     for every year; Spark splits large years over several tasks. Within a file
     they follow the date, and Parquet statistics prune date ranges. Ids, if
     wanted, are given by the task that writes the rows, so they stay unique
-    when a lost task runs again.
+    when a lost task runs again. The whole dataset is replaced, also the years that
+    the new rows lack, whatever the session says about overwriting partitions.
     """
     rows = cleaned.hint("rebalance", "year_of_stop")
     if with_id:
         rows = with_row_id(rows)
     (rows.sortWithinPartitions("year_of_stop", "date_of_stop")
-     .write.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
      .partitionBy("year_of_stop").parquet(path))
 
 
@@ -58,13 +59,14 @@ def _ddl_columns() -> str:
 
 
 def create_table(spark: SparkSession, database: str, table: str = TABLE,
-                 location: str | None = None) -> str:
+                 location: str | None = None, columns: str | None = None) -> str:
     """Creates the database and the typed table, partitioned by load, if they
-    do not exist; returns the qualified table name."""
+    do not exist; returns the qualified table name. The columns are those of the
+    violations table unless given."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     name = f"`{database}`.`{table}`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl_columns()}, {LOAD} string) "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns or _ddl_columns()}, {LOAD} string) "
               f"USING parquet PARTITIONED BY ({LOAD})")
     return name
 
@@ -74,10 +76,15 @@ def _literal(text: str) -> str:
 
 
 def publish(spark: SparkSession, table: str, loads: dict[str, str]) -> None:
-    """Adds loads to the table: their names and the folders of their files."""
-    parts = [f"PARTITION ({LOAD}={_literal(name)}) LOCATION {_literal(path)}" for name, path in loads.items()]
+    """Adds loads to the table: their names and the folders of their files. A load
+    that the table has already gets the new folder; the old one stays on disk."""
+    known = loads_of(spark, table) & set(loads) if loads else set()
+    for name in known:
+        spark.sql(f"ALTER TABLE {table} PARTITION ({LOAD}={_literal(name)}) SET LOCATION {_literal(loads[name])}")
+    parts = [f"PARTITION ({LOAD}={_literal(name)}) LOCATION {_literal(path)}" for name, path in loads.items() if name not in known]
     if parts:
         spark.sql(f"ALTER TABLE {table} ADD {' '.join(parts)}")
+    if loads:
         spark.catalog.refreshTable(table)
 
 

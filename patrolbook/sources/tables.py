@@ -13,9 +13,13 @@ PATROL_SHIFTS = "patrol_shifts"
 STOP_UNITS = "stop_units"
 
 
+def path_of(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored in ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(path_of(folder, name))
 
 
 def stop_records(spark: SparkSession, folder: str) -> DataFrame:

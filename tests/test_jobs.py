@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from patrolbook.operators import cleaning as C
 from patrolbook.operators import filters as FL
-from patrolbook.plans import analytics, jobs
+from patrolbook.operators.queries import daily_summary
+from patrolbook.plans import analytics, deliveries, jobs
 from patrolbook.schema import CLEANED_COLUMNS, EXPLORER_COLUMNS, FLAG_COLUMNS
 from patrolbook.sources import catalog, cleaned_csv, jdbc
 from patrolbook.sources import tables as T
@@ -143,13 +144,33 @@ def test_deliveries_are_loaded_once_and_in_order(spark, odd, tmp_path):
         total += len(distinct - seen)
         expected.append((name, len(rows[name]), len(rows[name]) - len(distinct), len(distinct & seen), len(distinct - seen), total))
         seen |= distinct
-    # The first half arrives, then everything.
+    # The first half arrives, then the rest alone, then everything again.
     early = [name for name, _ in files[: len(files) // 2]]
     got = []
-    for part in (raw.where(F.col("source_file").isin(early)), raw, raw):
-        got.append(spark_rows(jobs.load_deliveries(part, *aliases, "deliveries_test", str(tmp_path / "db"))))
+    for part in (raw.where(F.col("source_file").isin(early)), raw.where(~F.col("source_file").isin(early)), raw):
+        got.append(spark_rows(deliveries.load_deliveries(part, *aliases, "deliveries_test", str(tmp_path / "db"))))
     assert sorted(got[0] + got[1]) == sorted(expected) and got[2] == []
     table = spark.table("deliveries_test.violations")
     assert table.select("id").distinct().count() == table.count()
     assert_same_multiset(spark_rows(table.drop("id", catalog.LOAD)), spark_rows(C.clean_records(raw, *aliases)), "table")
+    # The daily summary, from each load's counts, equals one over all records, at every load.
+    changed = deliveries.summary_after_each_load(spark, "deliveries_test").drop("exported_at").collect()
+    for count in (1, len(files) // 2, len(files)):
+        names = [name for name, _ in files[:count]]
+        latest = {r.date_of_stop: tuple(r)[1:] for name in names for r in changed if r.source_file == name}
+        assert sorted(latest.values(), key=str) == sorted(spark_rows(daily_summary(table.where(F.col(catalog.LOAD).isin(names)))), key=str)
+    assert_same_multiset(spark_rows(deliveries.current_daily_summary(spark, "deliveries_test")), spark_rows(daily_summary(table)), "days")
+    # What a failed run published before its records is replaced.
+    keys = "deliveries_test.record_keys"
+    catalog.publish(spark, keys, {early[0]: str(tmp_path / "lost")})
+    assert spark.table(keys).where(F.col(catalog.LOAD) == early[0]).count() == 0
     spark.sql("DROP DATABASE deliveries_test CASCADE")
+
+
+def test_a_second_run_replaces_the_dataset(spark, sf0001, tmp_path):
+    raw, aliases = T.stop_records(spark, sf0001), (T.make_aliases(spark, sf0001), T.color_aliases(spark, sf0001))
+    target = str(tmp_path / "violations")
+    jobs.clean_job(raw, *aliases, target)
+    fewer = raw.where(F.col("date_of_stop").endswith("/2020"))
+    report = jobs.clean_job(fewer, *aliases, target)
+    assert 0 < report["rows_kept"] == report["table"].count() == spark.read.parquet(target).count()

@@ -64,9 +64,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     apart), ``start`` and ``end`` in characters of the original text,
     ``n_words``, and ``first_doc_id``, the document that keeps the passage.
     """
-    schema = "digest bigint, doc_id bigint, text_hash bigint, unit int, start int, end int, n_words int, n_units int"
+    schema = "digest bigint, doc_id bigint, text_hash int, unit int, start int, end int, n_words int, n_units int"
     names = [x.split()[0] for x in schema.split(", ")]
-    kinds = [pa.int64()] * 3 + [pa.int32()] * 5
+    kinds = [pa.int64()] * 2 + [pa.int32()] * 6
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -78,7 +78,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
-    texts = docs.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    texts = docs.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash"), "text")
     units = texts.mapInArrow(cut, schema)
     place = F.struct("doc_id", "text_hash", "unit")
     # Only hashes and places are counted over all units; what repeats is then looked up.
@@ -106,7 +106,7 @@ def without_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` with the ``spans`` that ``repeated_passages`` found taken out."""
     cuts = spans.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts"))
     text = F.col("row.text")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash"))
     ends = F.concat(F.array(F.lit(0)), F.col("cuts.end"))
     starts = F.concat(F.col("cuts.start"), F.array(F.length(text)))
     kept = F.array_join(F.zip_with(ends, starts, lambda a, b: F.substring(text, a + 1, b - a)), "")

@@ -45,7 +45,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's digest without the passages that repeat an earlier one, beside
     each span that was cut and the document that keeps it; one row without a span
     where nothing was cut."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.hash("text").alias("text_hash"))
     spans = stable(passages.repeated_passages(docs))
     kept = passages.without_passages(docs, spans).select("doc_id", "text_hash", F.sha2("text", 256).alias("kept_sha256"))
     return kept.join(spans, ["doc_id", "text_hash"], "left").select(*spans.columns, "kept_sha256")

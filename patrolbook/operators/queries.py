@@ -7,7 +7,7 @@ the published ones. Every count counts rows (charges), not distinct stops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patrolbook.functions.numeric import hits, mean_rounded, n_rows, pct
@@ -235,3 +235,26 @@ def search_hit_rates(cleaned: DataFrame) -> DataFrame:
         F.count_if(F.col("searched") & F.col("found")).alias("hits"))
     return counts.select("*", pct("searches", "stops").alias("search_rate_pct"),
                          pct("hits", "searches").alias("hit_rate_pct"))
+
+
+def unusual_days(cleaned: DataFrame, window: int = 28, factor: int = 3) -> DataFrame:
+    """Days on which a sub-agency has far more or fewer records than in the
+    ``window`` days before: the number differs from their mean by more than ``factor``
+    standard deviations, compared in whole numbers.
+
+    Days without records between a sub-agency's first and last date count zero.
+    """
+    known = cleaned.where(F.col("date_of_stop").isNotNull()).groupBy("sub_agency", "date_of_stop").agg(n_rows().alias("records"))
+    ordered = Window.partitionBy("sub_agency").orderBy("date_of_stop")
+    # Each date with the days without records that follow it.
+    until = F.coalesce(F.date_sub(F.lead("date_of_stop").over(ordered), 1), F.col("date_of_stop"))
+    filled = known.withColumn("until", until).withColumn("day", F.explode(F.sequence("date_of_stop", "until")))
+    days = filled.select("sub_agency", F.col("day").alias("date_of_stop"),
+                         F.when(F.col("day") == F.col("date_of_stop"), F.col("records")).otherwise(F.lit(0)).cast("long").alias("records"))
+    before = ordered.rowsBetween(-window, -1)
+    records = F.col("records")
+    judged = days.select("*", F.count(F.lit(1)).over(before).alias("n"), F.sum("records").over(before).alias("total"),
+                         F.sum(records * records).over(before).alias("squares"))
+    apart, variance = window * records - F.col("total"), window * F.col("squares") - F.col("total") * F.col("total")
+    return judged.where((F.col("n") == window) & (apart * apart > factor * factor * variance)).select(
+        "sub_agency", "date_of_stop", "records", (F.col("total") / window).alias("usual"), (F.sqrt(variance) / window).alias("spread"))

@@ -19,6 +19,7 @@ from patrolbook.operators import patrol as PT
 from patrolbook.operators import profiling as P
 from patrolbook.operators import queries as Q
 from patrolbook.operators import reports as R
+from patrolbook.operators import spelling as SP
 from patrolbook.operators.cleaning import clean_records
 from patrolbook.session import scratch_path
 from patrolbook.sources import tables as T
@@ -259,6 +260,18 @@ def density_grid(spark: SparkSession, folder: str) -> DataFrame:
     return G.density_grid(cleaned(spark, folder))
 
 
+def adaptive_density_map(spark: SparkSession, folder: str) -> DataFrame:
+    return G.adaptive_density_map(cleaned(spark, folder))
+
+
+def make_alias_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    return SP.make_alias_proposals(cleaned(spark, folder), T.make_aliases(spark, folder))
+
+
+def unusual_days(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.unusual_days(cleaned(spark, folder))
+
+
 def approx_top_locations(spark: SparkSession, folder: str) -> DataFrame:
     return A.approx_top_locations(cleaned(spark, folder))
 

@@ -20,9 +20,9 @@ import numpy as np
 import pyarrow as pa
 
 #: Distinct chunks whose ids a Python worker keeps.
-KEPT_CHUNKS = 600_000
+KEPT_CHUNKS = 300_000
 #: Bytes of text that are cut and looked up together, unless one text is longer.
-BATCH_BYTES = 6_000_000
+BATCH_BYTES = 4_000_000
 
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _OTHER, _WORD, _MARK, _SPACE = range(4)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patrolbook.operators.cleaning import with_row_id
+from patrolbook.operators.cleaning import cleaned_name, with_row_id
 from patrolbook.schema import CLEANED_SCHEMA
 
 TABLE = "violations"
@@ -98,6 +98,18 @@ def database_location(spark: SparkSession, database: str) -> str:
     return spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
 
+def conform(rows: DataFrame) -> DataFrame:
+    """``rows`` with the columns of the violations table, in its order and types.
+
+    Columns are found by their name there or by the raw name they come from, in any
+    case. Absent ones are null and others are dropped; if both names are there, the
+    table's own counts.
+    """
+    found = {cleaned_name(c.lower()): c for c in rows.columns} | {c.lower(): c for c in rows.columns if cleaned_name(c.lower()) == c.lower()}
+    return rows.select(*[(F.col(f"`{found[f.name]}`") if f.name in found else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in CLEANED_SCHEMA.fields])
+
+
 @dataclass(frozen=True)
 class LoadReport:
     source_rows: int
@@ -112,15 +124,15 @@ class LoadReport:
 
 def load(spark: SparkSession, cleaned: DataFrame, database: str,
          table: str = TABLE, location: str | None = None) -> LoadReport:
-    """Creates the table if missing, appends the cleaned rows and reports
-    source and target row counts. As with any append, running it twice
+    """Creates the table if missing, appends the cleaned rows (see ``conform`` for
+    their columns) and reports source and target row counts. As with any append, running it twice
     adds the rows twice."""
     name = create_table(spark, database, table, location)
     before = spark.table(name).count()
     load_id = uuid.uuid4().hex
     path = f"{database_location(spark, database)}/loads/{load_id}"
     written = Observation()
-    (cleaned.select(*[F.col(f.name).cast(f.dataType) for f in CLEANED_SCHEMA.fields])
+    (conform(cleaned)
      .observe(written, F.count(F.lit(1)).alias("n")).write.parquet(path))
     publish(spark, name, {load_id: path})
     after = spark.table(name).count()

@@ -174,3 +174,13 @@ def test_a_second_run_replaces_the_dataset(spark, sf0001, tmp_path):
     fewer = raw.where(F.col("date_of_stop").endswith("/2020"))
     report = jobs.clean_job(fewer, *aliases, target)
     assert 0 < report["rows_kept"] == report["table"].count() == spark.read.parquet(target).count()
+
+
+def test_other_columns_are_conformed(spark, tmp_path):
+    rows = spark.createDataFrame([("s1", "2015", "2020-01-02", "x"), ("s2", None, None, "y")], "SeqID string, year string, date_of_stop string, other string")
+    report = catalog.load(spark, rows, "conform_test", location=str(tmp_path / "db"))
+    assert (report.rows_added, report.verified) == (2, True)
+    table = spark.table("conform_test.violations")
+    assert sorted(map(tuple, table.select("seq_id", "vehicle_year", F.col("date_of_stop").cast("string"), "make").collect())) == [
+        ("s1", 2015, "2020-01-02", None), ("s2", None, None, None)]
+    spark.sql("DROP DATABASE conform_test CASCADE")

@@ -20,6 +20,7 @@ from patrolbook.operators import profiling as P
 from patrolbook.operators import queries as Q
 from patrolbook.operators import reports as R
 from patrolbook.operators import spelling as SP
+from patrolbook.operators import stops as ST
 from patrolbook.operators.cleaning import clean_records
 from patrolbook.session import scratch_path
 from patrolbook.sources import tables as T
@@ -391,3 +392,19 @@ def repeat_vehicle_stops(spark: SparkSession, folder: str) -> DataFrame:
 def patrol_unit_workload(spark: SparkSession, folder: str) -> DataFrame:
     return PT.patrol_unit_workload(cleaned(spark, folder), T.patrol_shifts(spark, folder),
                                    T.stop_units(spark, folder))
+
+
+def staffing_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.staffing_by_hour(cleaned(spark, folder), T.patrol_shifts(spark, folder))
+
+
+def frequent_charge_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.frequent_charge_sets(cleaned(spark, folder))
+
+
+def public_stop_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.public_stop_counts(cleaned(spark, folder))
+
+
+def alcohol_risk_by_time(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.alcohol_risk_by_time(cleaned(spark, folder))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from patrolbook.functions.curve import place_and_day
 from patrolbook.operators.cleaning import cleaned_name, with_row_id
 from patrolbook.schema import CLEANED_SCHEMA
 
@@ -25,24 +26,32 @@ LOAD = "load_id"
 
 # Upper bound on rows per output file, so files stay a manageable size.
 MAX_ROWS_PER_FILE = 5_000_000
+# Size of the row groups that a reader can skip: small enough that each covers a
+# small part of the map, large enough for long reads.
+ROW_GROUP_BYTES = 32 * 1024 * 1024
+# Bits of the curve within a stretch; a county's records of a year vary in some 40.
+STRETCH_BITS = 34
 
 
-def write_violations(cleaned: DataFrame, path: str, with_id: bool = False) -> None:
+def write_violations(cleaned: DataFrame, path: str, with_id: bool = False, row_group_bytes: int = ROW_GROUP_BYTES) -> None:
     """Writes the cleaned table as Parquet partitioned by stop year,
     replacing what is at ``path``.
 
-    Rows are brought together by year, so that not every task writes a file
-    for every year; Spark splits large years over several tasks. Within a file
-    they follow the date, and Parquet statistics prune date ranges. Ids, if
+    Within a year, rows follow a curve over sub-agency, position and date: they are
+    brought together by stretches of the curve and sorted along it, so each row group
+    holds few sub-agencies, a small area and a short time. Parquet's statistics and
+    dictionaries then let a filter on any of these skip most row groups. Spark splits
+    large stretches over several tasks and joins small ones. Ids, if
     wanted, are given by the task that writes the rows, so they stay unique
     when a lost task runs again. The whole dataset is replaced, also the years that
     the new rows lack, whatever the session says about overwriting partitions.
     """
-    rows = cleaned.hint("rebalance", "year_of_stop")
+    rows = cleaned.withColumn("stretch", F.shiftright(place_and_day(), STRETCH_BITS)).hint("rebalance", "year_of_stop", "stretch").drop("stretch")
     if with_id:
         rows = with_row_id(rows)
-    (rows.sortWithinPartitions("year_of_stop", "date_of_stop")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    (rows.sortWithinPartitions("year_of_stop", place_and_day())
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .option("parquet.block.size", row_group_bytes).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
      .partitionBy("year_of_stop").parquet(path))
 
 

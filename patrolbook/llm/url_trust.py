@@ -15,6 +15,8 @@ give. Repeated rows are judged alike. An empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ from patrolbook.session import stable
 DAMPING = 0.85
 #: A host whose pages are all blocked starts at 1.
 MAX_DISTRUST = 0.5
-ROUNDS = 20
+#: Scores have settled once none of them changes by more in a round.
+SETTLED = 1e-4
 
 HOST_AND_PATH = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
@@ -38,19 +41,26 @@ def host_of(url: Column) -> Column:
     return _lower(F.regexp_extract(F.coalesce(url, F.lit("")), HOST_AND_PATH, 1))
 
 
-def _rules_by_host(hosts: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
-    """``host`` and ``fitting``, its rules: whole hosts are looked up, the
-    host itself and every domain above it."""
-    table = hosts.sparkSession.range(1).select(F.inline(F.array(*(
-        F.struct(F.lit(h).alias("domain"), F.lit(p).alias("below"), F.lit(v).alias("verdict")) for h, p, v in rules))))
-    labels = F.split("host", r"\.")
+def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
+    """``size``, ``rule`` and ``verdict`` of the longest rule that fits, else null.
+
+    Rules are looked up by the host and every domain above it, within the row: no page
+    is moved for it. They are part of the plan, so this is for some thousand rules.
+    """
+    if not rules:
+        return F.lit(None).cast("struct<size:int,rule:string,verdict:string>")
+    by_domain = defaultdict(list)
+    for domain, below, verdict in rules:
+        by_domain[domain].append(F.struct(F.lit(len(domain + below)).alias("size"), F.lit(domain + below).alias("rule"),
+                                          F.lit(verdict).alias("verdict"), F.lit(below).alias("below")))
+    table = F.create_map(*(x for domain, found in by_domain.items() for x in (F.lit(domain), F.array(*found))))
+    labels = F.split(host, r"\.")
     above = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
-    rule = F.struct(F.length(F.concat("domain", "below")).alias("size"), F.concat("domain", "below").alias("rule"), "below", "verdict")
-    return (hosts.select("host", F.explode(above).alias("domain")).join(table, "domain")
-            .groupBy("host").agg(F.collect_list(rule).alias("fitting")))
+    known = F.flatten(F.array_compact(F.transform(above, lambda domain: F.try_element_at(table, domain))))
+    return F.array_max(F.filter(known, lambda r: F.startswith(path, r["below"])))
 
 
-def host_scores(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def host_scores(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, settled: float = SETTLED) -> DataFrame:
     """``host``, ``trust`` and ``distrust``.
 
     ``seeds`` has ``host``, ``trust`` and ``distrust`` between 0 and 1;
@@ -58,7 +68,8 @@ def host_scores(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, ro
     A score is the host's own seed and what neighbours pass on, so a host
     without neighbours keeps its seed. Trust is divided among the hosts that a
     host links to. Distrust is averaged over them, each weighted by one over the
-    number of hosts that link to it.
+    number of hosts that link to it. What is passed on shrinks by the damping in
+    every round, so the scores always settle.
     """
     along = links.join(links.groupBy("a").agg(F.count("*").alias("n")), "a").select(F.lit("trust").alias("kind"), F.col("a").alias("host"), F.col("b").alias("to"), "n")
     linked = links.join(links.groupBy("b").agg(F.count("*").alias("n")), "b")
@@ -67,16 +78,13 @@ def host_scores(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, ro
     edges = stable(along.union(against))
     own = stable(seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score")).where("score > 0"))
     scores = own
-    if edges.isEmpty():
-        rounds = 0
-    for _ in range(rounds):
+    change = None if edges.isEmpty() else 1.0
+    while change is not None and change > settled:
         passed = scores.join(edges, ["kind", "host"]).select("kind", F.col("to").alias("host"), (damping * F.col("score") / F.col("n")).alias("score"))
         new = stable(own.select("kind", "host", "score").union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")))
         change = new.withColumnRenamed("score", "new").join(scores, ["kind", "host"], "left").agg(
             F.max(F.abs(F.col("new") - F.coalesce("score", F.lit(0.0))))).first()[0]
         scores = new
-        if change is None or change < 1e-3:
-            break
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 
@@ -90,9 +98,7 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]], max_distrus
     """
     url = F.coalesce("url", F.lit(""))
     placed = pages.select("page_id", host_of(url).alias("host"), F.regexp_extract(url, HOST_AND_PATH, 2).alias("path"))
-    fitting = stable(_rules_by_host(placed.select("host").distinct(), rules))
-    best = F.array_max(F.filter("fitting", lambda r: F.startswith("path", r["below"])))
-    ruled = placed.join(fitting, "host", "left").withColumn("best", best)
+    ruled = placed.withColumn("best", fitting_rule(F.col("host"), F.col("path"), rules))
 
     share = lambda verdict, name: F.avg((F.coalesce("best.verdict", F.lit("")) == verdict).cast("double")).alias(name)
     seeds = ruled.groupBy("host").agg(share("allow", "trust"), share("block", "distrust"))

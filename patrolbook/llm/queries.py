@@ -90,7 +90,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document."""
-    return quality.judge_quality(_table(spark, folder, "documents"))
+    found = quality.judge_quality(_table(spark, folder, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return found.select(*first, *(c for c in found.columns if c not in first))
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,8 @@ DAMPING = 0.85
 MAX_DISTRUST = 0.5
 #: Scores have settled once none of them changes by more in a round.
 SETTLED = 1e-4
+#: Bytes of the list of blocked hosts that is sent to every executor, at most.
+MAX_BROADCAST = 8_000_000
 
 HOST_AND_PATH = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
@@ -105,7 +107,10 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]], max_distrus
     links = (pages.select(host_of(F.col("url")).alias("a"), F.explode(F.array_distinct(F.transform(
         F.regexp_extract_all("html", F.lit(LINK), 1), lambda x: host_of(F.concat(F.lit(":"), F.regexp_replace(x, "^[^/]*:", "")))))).alias("b"))
         .where("a <> b and a <> '' and b <> ''").distinct())
-    blocked = host_scores(seeds, links).where(F.col("distrust") - F.col("trust") > max_distrust).select("host", F.lit("block").alias("by_host"))
+    blocked = stable(host_scores(seeds, links).where(F.col("distrust") - F.col("trust") > max_distrust).select("host", F.lit("block").alias("by_host")))
+    size = blocked.agg(F.sum(F.octet_length("host") + 16)).first()[0] or 0
+    if size <= MAX_BROADCAST:  # else pages are shuffled by host, and Spark splits large hosts
+        blocked = F.broadcast(blocked)
     return ruled.join(blocked, "host", "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", "by_host", F.lit("allow")).alias("verdict"))

@@ -63,15 +63,15 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and places of personal data in every document."""
+    """Places of personal data in every document, with the number of certain ones of each kind."""
     found = personal_data.find_personal_data(_table(spark, folder, "documents"))
     names = F.array(*map(F.lit, personal_data.KINDS))
 
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
-    kinds = F.transform("spans", lambda s: s["kind"])
-    counts = [(F.size("spans") - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
+    kinds = F.transform("sure", lambda s: s["kind"])
+    counts = [(F.size("sure") - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed("sure"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 

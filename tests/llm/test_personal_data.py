@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from patrolbook.llm import personal_data
+from patrolbook.llm import personal_data, queries
 
 FORMS = ["(555) 123-4567", "555-123-4567", "someone @ mail.example.com", "4111.1111.1111.1111"]
 TAGS = ["[PHONE]", "[PHONE]", "[EMAIL]", "[CARD]"]
@@ -20,3 +20,12 @@ def test_additions_do_not_depend_on_certain_spans(spark, certain, others):
     got = [r.text for r in personal_data.redact(docs).orderBy("doc_id").collect()]
     assert got[: len(texts)] == [f"Number {i} is here: {tag}." for i in range(40) for tag in TAGS]
     assert got[len(texts) :] == rest + ["Write to [EMAIL]"] * certain
+
+
+def test_counts_are_those_of_certain_spans(spark, tmp_path):
+    texts = [f"Number {i} is here: {form}." for i in range(40) for form in FORMS] + ["Write to me@mail.example.com or (555) 123-4567"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    *others, last = queries.personal_data_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert {(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in others} == {(0, 0, 0, 0)} and all(r.spans for r in others)
+    assert (last.n_email, last.n_ip, last.n_card, last.n_phone) == (1, 0, 0, 0)
+    assert last.spans == "email:9:28,phone:32:46"

@@ -13,7 +13,6 @@ from decimal import ROUND_CEILING, Decimal
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -156,13 +155,18 @@ def alcohol_risk_by_time(cleaned: DataFrame, test_year: int = 2025) -> DataFrame
     night = F.floor(F.pmod(F.col("slot") - 6, F.lit(SLOTS)) / 24)
     numbered = slots.withColumns({"day": night, "hour": F.col("stop_hour").cast("int"),
                                   "weekend_hour": F.when(night.isin(4, 5), F.col("stop_hour") + 1).otherwise(0).cast("int")})
-    numbered = StringIndexer(inputCol="sub_agency", outputCol="agency").fit(numbered).transform(numbered)
+    numbered = stable(StringIndexer(inputCol="sub_agency", outputCol="agency").fit(numbered).transform(numbered))
     inputs = ["agency", "day", "hour", "weekend_hour"]
-    coded = OneHotEncoder(inputCols=inputs, outputCols=[f"{c}_is" for c in inputs]).fit(numbered).transform(numbered)
-    ready = VectorAssembler(inputCols=[f"{c}_is" for c in inputs], outputCol="features").transform(coded)
+    encoder = OneHotEncoder(inputCols=inputs, outputCols=[f"{c}_is" for c in inputs]).fit(numbered)
+    ready = VectorAssembler(inputCols=[f"{c}_is" for c in inputs], outputCol="features").transform(encoder.transform(numbered))
     case = F.explode(F.array(
         F.struct(F.lit(1.0).alias("label"), (F.col("alcohol_stops") + overall).alias("weight")),
         F.struct(F.lit(0.0).alias("label"), (F.col("stops") - F.col("alcohol_stops") + 1 - overall).alias("weight"))))
     cases = ready.select("features", case.alias("c")).select("features", "c.*")
     model = LogisticRegression(weightCol="weight", regParam=1e-4).fit(cases)
-    return model.transform(ready).select(*shown, vector_to_array("probability")[1].alias("risk"))
+
+    # An input adds the weight of its value; the last value has none. Plain columns need no function objects sent to the tasks.
+    log_odds, weights = F.lit(model.intercept), iter(model.coefficients.toArray().tolist())
+    for c, size in zip(inputs, encoder.categorySizes, strict=True):
+        log_odds += F.get(F.array(*[F.lit(next(weights)) for _ in range(size - 1)], F.lit(0.0)), F.col(c).cast("int"))
+    return numbered.select(*shown, (1 / (1 + F.exp(-log_odds))).alias("risk"))

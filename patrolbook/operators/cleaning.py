@@ -1,11 +1,10 @@
 """Cleaning: raw stop records -> the typed, deduplicated violations table.
 
-The plan is one scan, one exchange and row-local projections:
+The plan is a count of row hashes, then scans with row-local projections:
 
 1. cells equal to a missing-value token become null (``null_record_tokens``);
-2. rows equal in all 43 record columns are kept once (``drop_exact_repeats``),
-   the only shuffle; identical rows collapse map-side first, so a record
-   repeated many times never concentrates in one task;
+2. rows equal in all 43 record columns are kept once (``drop_exact_repeats``):
+   hashes tell which rows may have repeats, and only those are exchanged;
 3. every column is cleaned by a ``Column`` rule, and make and colour codes
    are resolved through joins with the alias tables, which the planner
    broadcasts while their estimated size is under the broadcast threshold.
@@ -23,6 +22,10 @@ from patrolbook.functions.text import (null_tokens, strip_text, title_text,
                                        upper_text)
 from patrolbook.schema import (CLEANED_COLUMNS, CLEANED_SCHEMA, FLAG_COLUMNS,
                                RECORD_COLUMNS, RENAMES)
+from patrolbook.session import stable
+
+# Repeated hashes that are sent to every task, at most: some 250 MB in memory.
+MAX_REPEATED = 4_000_000
 
 # Columns whose values cleaning leaves untouched (apart from token nulling).
 COPIED = ["seqid", "vehicletype", "arrest_type", "search_reason",
@@ -69,17 +72,25 @@ def null_mask(columns: list[str]) -> Column:
 
 def drop_exact_repeats(records: DataFrame, columns: list[str] | None = None,
                        copies: str | None = None) -> DataFrame:
-    """Rows equal in every record column (nulls equal) kept once.
+    """Rows equal in every record column (nulls equal) kept once. With ``copies``
+    the result also says how many input rows each kept row stands for.
 
-    One scan and one exchange. Repeats collapse in the map-side part of the
+    Rows are counted by a hash first. One whose hash is alone has no repeat and stays
+    where it is; only the others are compared in full and exchanged, so most
+    of a wide table never moves. Repeats collapse in the map-side part of the
     aggregate, so a record repeated many times never concentrates in one
-    task. With ``copies`` the result also says how many input rows each kept
-    row stands for.
+    task. With more than ``MAX_REPEATED`` repeated hashes all rows are compared.
     """
     cols = list(columns or RECORD_COLUMNS)
-    if copies:
-        return records.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies))
-    return records.select(*cols).distinct()
+    count = F.count(F.lit(1)).alias(copies or "_copies")
+    kept = [*cols, copies] if copies else cols
+    keyed = records.select(*cols, F.xxhash64(null_mask(cols), *cols).alias("_hash"))
+    repeated = stable(keyed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_hash"))
+    if repeated.count() > MAX_REPEATED:
+        return records.groupBy(*cols).agg(count).select(*kept)
+    alone = keyed.join(F.broadcast(repeated), "_hash", "left_anti").withColumn(copies or "_copies", F.lit(1).cast("long"))
+    several = keyed.join(F.broadcast(repeated), "_hash", "left_semi").groupBy(*cols).agg(count)
+    return alone.select(*kept).unionByName(several.select(*kept))
 
 
 def alias_table(aliases: DataFrame, value_col: str, prefix: str) -> DataFrame:

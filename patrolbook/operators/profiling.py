@@ -101,15 +101,15 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
     within one export file and records delivered again in a later file.
 
     The distinct (record, file, export time) rows carry how many raw rows
-    they stand for; the distinct records are counted from those, so the raw
-    table is scanned once.
+    they stand for. The distinct records are counted from the raw table, which is
+    cheaper to read again than the former are to find again.
     """
     delivery = ["source_file", "exported_at"]
     tokens = null_record_tokens(raw, keep=delivery)
     per_delivery = drop_exact_repeats(tokens, RECORD_COLUMNS + delivery, copies="_copies")
     by_delivery = per_delivery.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("raw_rows"),
                                    n_rows().alias("delivered"))
-    records = drop_exact_repeats(per_delivery.select(*RECORD_COLUMNS)).agg(
+    records = drop_exact_repeats(tokens).agg(
         n_rows().alias("distinct_records"))
     cells = (by_delivery.select(F.inline(F.array(
                 F.struct(F.lit("raw_rows").alias("k"), F.col("raw_rows").cast("long").alias("v")),

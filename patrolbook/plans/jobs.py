@@ -18,7 +18,7 @@ from patrolbook.operators import cleaning as C
 from patrolbook.operators import filters as FL
 from patrolbook.operators.profiling import null_profile
 from patrolbook.schema import EXPLORER_COLUMNS
-from patrolbook.session import scratch_path
+from patrolbook.session import landed, scratch_path
 from patrolbook.sources import catalog, cleaned_csv, jdbc
 from patrolbook.sources import tables as T
 from patrolbook.sources.csv_exports import parse_export_files, read_csv_folder
@@ -67,7 +67,7 @@ def clean_stop_records(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     """End to end from the CSV export files: parse, clean, deduplicate and
     store the violations table; returns the stored table."""
-    raw = read_stop_exports(spark, folder).drop("file_name")
+    raw = landed(read_stop_exports(spark, folder).drop("file_name"), "parsed")
     target = scratch_path(spark, "violations")
     report = clean_job(raw, T.make_aliases(spark, folder), T.color_aliases(spark, folder),
                        target)
@@ -78,7 +78,8 @@ def preprocess_csv_folder(spark: SparkSession, csv_path: str, make_aliases: Data
                           color_aliases: DataFrame, target: str) -> dict:
     """From a folder of raw CSV files to the cleaned dataset at ``target``,
     which is replaced. Returns the report of ``clean_job``."""
-    return clean_job(read_csv_folder(spark, csv_path).drop("file_name"), make_aliases, color_aliases, target)
+    raw = landed(read_csv_folder(spark, csv_path).drop("file_name"), "parsed")
+    return clean_job(raw, make_aliases, color_aliases, target)
 
 
 def load_violations_table(spark: SparkSession, folder: str) -> DataFrame:

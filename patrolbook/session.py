@@ -74,3 +74,15 @@ def stable(df: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def landed(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once and read several times, for wide tables: stored as Parquet,
+    which is many times smaller than a checkpoint. Without a checkpoint
+    folder the rows are persisted."""
+    spark = df.sparkSession
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        return stable(df)
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

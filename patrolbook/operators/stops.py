@@ -32,8 +32,14 @@ def _by_stop(cleaned: DataFrame, *values: Column) -> DataFrame:
     return cleaned.where(F.col("seq_id").isNotNull()).groupBy("seq_id").agg(*values)
 
 
-def _slot(date: str, time: str) -> Column:
-    return F.weekday(date) * 24 + stop_hour(time)
+def _hour() -> Column:
+    """The hour of a stop's smallest time. Numbers are added up in hash tables, where
+    texts would have all records sorted."""
+    return F.min(stop_hour(F.col("time_of_stop"))).alias("hour")
+
+
+def _slot(date: str, hour: str) -> Column:
+    return F.weekday(date) * 24 + F.col(hour)
 
 
 def _day_and_hour(slot: str) -> list[Column]:
@@ -72,8 +78,8 @@ def staffing_by_hour(cleaned: DataFrame, shifts: DataFrame) -> DataFrame:
     Shifts that were not closed, or ended before they began, add no hours; stops
     without a date or time are left out.
     """
-    stops = _by_stop(cleaned, F.min("date_of_stop").alias("date"), F.min("time_of_stop").alias("time"), F.bool_or("accident").alias("accident"))
-    made = stops.groupBy(_slot("date", "time").alias("slot")).agg(n_rows().alias("stops"), count_true("accident").alias("accident_stops"))
+    stops = _by_stop(cleaned, F.min("date_of_stop").alias("date"), _hour(), F.bool_or("accident").alias("accident"))
+    made = stops.groupBy(_slot("date", "hour").alias("slot")).agg(n_rows().alias("stops"), count_true("accident").alias("accident_stops"))
     slots = cleaned.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot"))
     known = lambda c: F.coalesce(c, F.lit(0))
     hours = known("duty").cast("double") / HOUR
@@ -138,9 +144,9 @@ def alcohol_risk_by_time(cleaned: DataFrame, test_year: int = 2025) -> DataFrame
     which keeps the risk of rare slots above 0 and below 1.
     """
     stops = _by_stop(cleaned, F.min("sub_agency").alias("sub_agency"), F.min("date_of_stop").alias("date"),
-                     F.min("time_of_stop").alias("time"), F.bool_or("alcohol").alias("alcohol"))
+                     _hour(), F.bool_or("alcohol").alias("alcohol"))
     known = stops.dropna().where(F.year("date") < test_year)
-    counts = known.groupBy("sub_agency", _slot("date", "time").alias("slot")).agg(n_rows().alias("stops"), count_true("alcohol").alias("alcohol_stops"))
+    counts = known.groupBy("sub_agency", _slot("date", "hour").alias("slot")).agg(n_rows().alias("stops"), count_true("alcohol").alias("alcohol_stops"))
     counts = stable(counts)
     every = counts.select("sub_agency").distinct().select("sub_agency", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))).alias("slot"))
     slots = stable(every.join(counts, ["sub_agency", "slot"], "left").fillna(0, ["stops", "alcohol_stops"])

@@ -58,3 +58,11 @@ def test_alcohol_risk_follows_time_and_place(spark):
     none = S.alcohol_risk_by_time(rows.withColumn("alcohol", F.lit(False))).toPandas()
     assert none.risk.between(0, 0.01, inclusive="neither").all()
     assert S.alcohol_risk_by_time(rows.where("false")).count() == 0
+
+
+def test_stops_are_counted_without_sorting(spark):
+    rows = [("a", "2024-01-01", "09:10:00", None), ("a", "2024-01-01", "08:59:00", True), ("a", None, None, False), ("b", "2024-01-01", None, True)]
+    records = spark.createDataFrame(rows, "seq_id string, date string, time_of_stop string, accident boolean").withColumn("date_of_stop", F.col("date").cast("date"))
+    got = S.staffing_by_hour(records, _shifts(spark, [("2024-01-01 08:00:00", "2024-01-01 10:00:00")]))
+    assert "SortAggregate" not in got._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in got.where("stops > 0").collect()] == [("Monday", 8, 1.0, 1, 1, 1.0)]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from patrolbook.functions import when as W
 from patrolbook.functions.numeric import hits, n_rows
 from patrolbook.operators import cleaning as C
-from patrolbook.session import scratch_path, stable
+from patrolbook.session import landed, scratch_path, stable
 from patrolbook.sources import catalog
 from patrolbook.sources import tables as T
 
@@ -41,6 +41,16 @@ def _key() -> list[Column]:
             F.coalesce(12 * F.year(date) + F.month(date), F.lit(0)).alias("month")]
 
 
+def _first_delivered(held: DataFrame) -> DataFrame:
+    """``held`` without the records that an earlier delivery has too. Only keys are
+    exchanged to find these, which are few."""
+    key = ["key_a", "key_b", "month"]
+    again = stable(held.groupBy(*key).agg(F.min("delivery").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
+    if again.count() <= C.MAX_REPEATED:
+        again = F.broadcast(again)
+    return held.join(again, key, "left").where(F.col("_first").isNull() | (F.col("delivery") == F.col("_first"))).drop("_first", "copies")
+
+
 def _loaded_before(records: DataFrame, keys: DataFrame) -> DataFrame:
     """``records`` without those whose key is among ``keys``."""
     months = [r[0] for r in records.select("month").distinct().collect()]  # as many as the calendar has
@@ -68,12 +78,11 @@ def load_deliveries(raw: DataFrame, make_aliases: DataFrame, color_aliases: Data
     files = sorted((r["exported_at"], r["source_file"]) for r in
                    new.groupBy("source_file").agg(F.min("exported_at").alias("exported_at")).collect())
     order = spark.createDataFrame([(f, at, i) for i, (at, f) in enumerate(files)], "source_file string, exported_at timestamp, delivery int")
-    held = stable(C.null_record_tokens(new, keep=["source_file"]).join(order, "source_file")
-                  .groupBy(*C.RECORD_COLUMNS, "delivery").agg(F.count(F.lit(1)).alias("copies")))
-    first = held.groupBy(*C.RECORD_COLUMNS).agg(F.min("delivery").alias("delivery")).select("*", *_key())
+    records = C.null_record_tokens(new, keep=["source_file"]).join(F.broadcast(order), "source_file")
+    held = landed(C.drop_exact_repeats(records, [*C.RECORD_COLUMNS, "delivery"], copies="copies").select("*", *_key()), "held")
+    first = _first_delivered(held)
     if loaded:
-        first = _loaded_before(first, spark.table(keys).where(F.col(catalog.LOAD).isin(loaded)))
-    first = stable(first)
+        first = landed(_loaded_before(first, spark.table(keys).where(F.col(catalog.LOAD).isin(loaded))), "new")
 
     path = f"{catalog.database_location(spark, database)}/loads/{uuid.uuid4().hex}"
     cleaned = C.clean_distinct_records(first, make_aliases, color_aliases, keep=["delivery"])

@@ -1,8 +1,8 @@
 """Text rules: missing tokens, Unicode-aware stripping, upper and title case.
 
 All rules are built-in Spark expressions and stay inside whole-stage code
-generation, except ``title_text`` whose array lambdas run interpreted but
-still inside the JVM.
+generation, except ``title_text``, whose array lambdas for texts beyond ASCII run
+interpreted but still inside the JVM.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from patrolbook.schema import MISSING_TOKENS
 # controls, no-break and typographic spaces, line and paragraph separators.
 WHITESPACE = "".join(ch for ch in map(chr, range(sys.maxunicode + 1))
                      if ch.isspace())
+# Put before a space that is only there to begin a word; texts that hold it are taken apart.
+WORD_MARK = "\x01"
 
 
 def _col(c: Column | str) -> Column:
@@ -45,8 +47,14 @@ def null_tokens(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (tabs, no-break...)."""
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    """Remove leading and trailing Unicode white space (tabs, no-break...).
+
+    Texts that begin and end with a visible ASCII character have none. They are told by
+    comparing bytes, as looking for each kind of white space takes many times longer.
+    """
+    c = _col(c)
+    bare = (c >= "!") & (c < "\x7f") & F.substring(c, -1, 1).between("!", "~")
+    return F.when(bare, c).otherwise(F.btrim(c, F.lit(WHITESPACE)))
 
 
 def nonempty(c: Column) -> Column:
@@ -69,18 +77,27 @@ def title_text(c: Column | str) -> Column:
     maximal run of letters (any script); empty becomes null.
 
     ``DRIVER'S i-270/rt 2ND`` gives ``Driver'S I-270/Rt 2Nd``. Spark's
-    ``initcap`` differs: it only starts words after spaces.
+    ``initcap`` differs: it only starts words after spaces. Plain ASCII texts
+    get a marked space before their other words, so that it serves for them; it
+    is many times faster than taking a text apart, which the rest need.
     """
-    lowered = F.lower(strip(c))
+    stripped = strip(c)
+    lowered = F.lower(stripped)
+    ascii_only = (F.octet_length(stripped) == F.length(stripped)) & ~F.contains(stripped, F.lit(WORD_MARK))
+    spaced = F.regexp_replace(lowered, r"(?<=[^a-z ])(?=[a-z])", f"{WORD_MARK} ")
+    marked = F.replace(F.initcap(spaced), F.lit(f"{WORD_MARK} "), F.lit(""))
+    return F.when(F.length(stripped) > 0, F.when(ascii_only, marked).otherwise(_title_by_runs(lowered)))
+
+
+def _title_by_runs(lowered: Column) -> Column:
     # Each match is an optional run of non-letters followed by an optional
     # run of letters; both extractions see the same matches, so the two
     # arrays line up element by element.
     pattern = r"(\P{L}*)(\p{L}*)"
     gaps = F.regexp_extract_all(lowered, F.lit(pattern), 1)
     words = F.regexp_extract_all(lowered, F.lit(pattern), 2)
-    joined = F.array_join(
+    return F.array_join(
         F.zip_with(gaps, words,
                    lambda g, w: F.concat(g, F.upper(F.substring(w, 1, 1)),
                                          F.substring(w, 2, 2147483647))),
         "")
-    return nonempty(joined)

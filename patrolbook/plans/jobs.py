@@ -98,11 +98,11 @@ def encode_for_jdbc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_cleaned_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the cleaned records as CSV and reads them back typed."""
+    """Writes the cleaned records as compressed CSV and reads them back typed."""
     cleaned = C.clean_stop_records(T.stop_records(spark, folder), T.make_aliases(spark, folder),
                                    T.color_aliases(spark, folder))
     path = scratch_path(spark, "cleaned-csv")
-    cleaned_csv.write_csv(cleaned, path)
+    cleaned_csv.write_csv(cleaned, path, compression="gzip")
     return cleaned_csv.read_csv(spark, path)
 
 

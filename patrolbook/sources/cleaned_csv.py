@@ -24,11 +24,11 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
+def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, compression: str = "none") -> None:
     """Writes ``df`` (or the chosen columns) as UTF-8 CSV with a header,
-    replacing what is at ``path``."""
+    replacing what is at ``path``. ``read_csv`` also reads compressed files."""
     out = df.select(*columns) if columns else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path, compression=compression)
 
 
 def _typed(c: str, dtype: T.DataType) -> Column:

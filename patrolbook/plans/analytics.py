@@ -24,7 +24,7 @@ from patrolbook.operators import stops as ST
 from patrolbook.operators.cleaning import clean_records
 from patrolbook.session import scratch_path
 from patrolbook.sources import tables as T
-from patrolbook.sources.catalog import read_violations, write_violations
+from patrolbook.sources.catalog import read_violations, write_unsorted
 
 
 # Cleaned records already prepared, per application and folder, with the state
@@ -45,9 +45,9 @@ def cleaned(spark: SparkSession, folder: str, materialize: bool = True) -> DataF
     Every query of a session starts from the same cleaned records, so they
     are prepared once per application and folder, and again when the raw files
     change: written as Parquet below the
-    session's shared checkpoint folder (partitioned by stop year) and read
-    back, which cuts the lineage and lets each query read only the columns
-    and years it needs. Without a checkpoint folder (or with
+    session's shared checkpoint folder and read back, which cuts the lineage and
+    lets each query read only the columns it needs. The records stay in the tasks
+    that cleaned them, as most queries read them all. Without a checkpoint folder (or with
     ``materialize=False``) the lazy cleaning plan is returned instead.
     """
     key = (spark.sparkContext.applicationId, folder, materialize)
@@ -57,7 +57,7 @@ def cleaned(spark: SparkSession, folder: str, materialize: bool = True) -> DataF
                              T.color_aliases(spark, folder))
         if materialize and _has_checkpoint_dir(spark):
             path = scratch_path(spark, "cleaned")
-            write_violations(plan, path)
+            write_unsorted(plan, path)
             plan = read_violations(spark, path, with_id=False)
         _CLEANED[key] = state, plan
     return _CLEANED[key][1]

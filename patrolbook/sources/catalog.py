@@ -55,8 +55,14 @@ def write_violations(cleaned: DataFrame, path: str, with_id: bool = False, row_g
      .partitionBy("year_of_stop").parquet(path))
 
 
+def write_unsorted(cleaned: DataFrame, path: str) -> None:
+    """Writes cleaned records as Parquet at ``path``, each by the task that made it: for
+    a table that is read as a whole and not kept, whose rows needn't be exchanged first."""
+    cleaned.write.option("parquet.block.size", ROW_GROUP_BYTES).option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(path)
+
+
 def read_violations(spark: SparkSession, path: str, with_id: bool = True) -> DataFrame:
-    """The table written by ``write_violations``, typed and in column
+    """The table written by ``write_violations`` or ``write_unsorted``, typed and in column
     order (the partition column is typed by the schema, not inferred)."""
     fields = [f for f in CLEANED_SCHEMA.fields if with_id or f.name != "id"]
     schema = T.StructType(fields)

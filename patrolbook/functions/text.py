@@ -84,7 +84,7 @@ def title_text(c: Column | str) -> Column:
     stripped = strip(c)
     lowered = F.lower(stripped)
     ascii_only = (F.octet_length(stripped) == F.length(stripped)) & ~F.contains(stripped, F.lit(WORD_MARK))
-    spaced = F.regexp_replace(lowered, r"(?<=[^a-z ])(?=[a-z])", f"{WORD_MARK} ")
+    spaced = F.regexp_replace(lowered, r"[^a-z ](?=[a-z])", f"$0{WORD_MARK} ")
     marked = F.replace(F.initcap(spaced), F.lit(f"{WORD_MARK} "), F.lit(""))
     return F.when(F.length(stripped) > 0, F.when(ascii_only, marked).otherwise(_title_by_runs(lowered)))
 

@@ -6,19 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from patrolbook.functions.text import _col, strip
-from patrolbook.schema import MAX_STOP_YEAR, TIME_OF_DAY_HOURS
+from patrolbook.schema import MAX_STOP_YEAR, TIME_OF_DAY_HOURS, WEEKDAYS
 
-_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_CLOCK = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_CLOCK = r"^([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
 
 
 def parse_date_any_year(c: Column | str) -> Column:
     """``M/d/yyyy`` (one or two digit month and day), else ``yyyy-MM-dd``;
-    impossible dates (02/30, month 13) and other text give null."""
+    impossible dates (02/30, month 13) and other text give null.
+
+    Texts of the first form are put in the order of the second, as a cast takes far less time
+    than a date pattern.
+    """
     c = _col(c)
-    return (F.when(c.rlike(_US_DATE), F.try_to_date(c, "M/d/yyyy"))
-            .when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd")))
+    month_day = F.replace(F.substring(c, 1, F.length(c) - 5), F.lit("/"), F.lit("-"))
+    return (F.when(c.rlike(_US_DATE), F.concat(F.substring(c, -4, 4), F.lit("-"), month_day).try_cast("date"))
+            .when(c.rlike(_ISO_DATE), c.try_cast("date")))
 
 
 def cap_year(d: Column | str, max_year: int = MAX_STOP_YEAR) -> Column:
@@ -35,15 +40,16 @@ def parse_date(c: Column | str, max_year: int = MAX_STOP_YEAR) -> Column:
 
 def clock_text(c: Column | str) -> Column:
     """The stripped text with each ``.`` made ``:``."""
-    return F.translate(strip(c), ".", ":")
+    return F.replace(strip(c), F.lit("."), F.lit(":"))
 
 
 def parse_clock(x: Column | str) -> Column:
     """``HH:mm:ss`` from text that must be three one- or two-digit numbers
     with hour 0-23 and minute and second 0-59, else null."""
     x = _col(x)
-    t = F.try_to_timestamp(x, F.lit("H:m:s"))
-    return F.when(x.rlike(_CLOCK), F.date_format(t, "HH:mm:ss"))
+    parts = [F.substring_index(x, ":", 1), F.substring_index(F.substring_index(x, ":", 2), ":", -1), F.substring_index(x, ":", -1)]
+    padded = F.concat_ws(":", *[F.lpad(p, 2, "0") for p in parts])
+    return F.when(x.rlike(_CLOCK), F.when(F.length(x) == 8, x).otherwise(padded))
 
 
 def parse_time(c: Column | str) -> Column:
@@ -68,7 +74,7 @@ def time_of_day(hour: Column | str) -> Column:
 
 def day_of_week(date: Column | str) -> Column:
     """Full English weekday name."""
-    return F.date_format(_col(date), "EEEE")
+    return F.get(F.array(*map(F.lit, WEEKDAYS)), F.weekday(_col(date)))
 
 
 def month_of(date: Column | str) -> Column:

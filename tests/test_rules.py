@@ -70,6 +70,15 @@ def test_times(spark):
                    None, None, None]
 
 
+def test_dates_and_times_are_read_without_date_patterns(spark):
+    """Patterns take several times longer, and cleaning reads a date and a time per record."""
+    rows = spark.createDataFrame([("2/29/2024", "7.5:09"), ("02/30/2024", "24:00:00"), ("1/2/2024\n", "1:2:3:4")], "d string, t string")
+    read = rows.select(W.parse_date("d").alias("d"), W.parse_time("t").alias("t")).select("*", W.day_of_week("d").alias("w"))
+    assert [tuple(r) for r in read.collect()] == [(datetime.date(2024, 2, 29), "07:05:09", "Thursday"), (None, None, None), (None, None, None)]
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert not any(f in plan for f in ("gettimestamp", "date_format"))
+
+
 def test_time_of_day(spark):
     got = apply(spark, W.time_of_day, [4, 5, 11, 12, 16, 17, 20, 21, 0, None], "int")
     assert got == ["Night", "Morning", "Morning", "Afternoon", "Afternoon", "Evening",
